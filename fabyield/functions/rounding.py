@@ -32,8 +32,8 @@ def round_ratio(num: Column | str, den: Column | str, places: int = 2) -> Column
     # exact floor(a / b): subtract the remainder so the division has none
     mag = ((a - a % b) / b).cast(_D)
     signed = F.when(n < 0, -mag).otherwise(mag)
-    value = (signed.cast(f"decimal(38,{places})") / scale).cast(f"decimal(38,{places})")
-    return F.when(d > 0, value.cast("double"))
+    # both operands are exact doubles, so the quotient is the double nearest the decimal
+    return F.when(d > 0, signed.cast("double") / F.lit(float(10**places)))
 
 
 def round_pct(num: Column | str, den: Column | str, places: int = 2) -> Column:

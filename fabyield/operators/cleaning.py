@@ -192,7 +192,25 @@ def _rules() -> list[tuple[str, Column]]:
     ]
 
 
-RULE_NAMES = tuple(name for name, _ in _rules()) + ("repeated_source_row_number",)
+# Every rule a staged row can break, in gate order.
+RULE_NAMES = (
+    "repeated_serial",
+    "bad_serial",
+    "unknown_lot",
+    "unknown_line",
+    "unknown_product",
+    "unknown_station",
+    "bad_shift",
+    "bad_outcome",
+    "bad_timestamp",
+    "bad_cycle_time",
+    "bad_measurement",
+    "inverted_limits",
+    "bad_operator",
+    "bad_source_row_number",
+    "failure_mode_mismatch",
+    "repeated_source_row_number",
+)
 
 
 def gate(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> DataFrame:
