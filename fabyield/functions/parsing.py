@@ -17,11 +17,6 @@ INT_SHAPE = r"^-?[0-9]+$"
 DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
 TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
-# Half-away-from-zero rounding to k places depends on the first k + 1
-# fractional digits only, so longer fractions are cut before the wide cast.
-_KEEP_FRACTION = 20
-
-
 def parse_int(c: Column | str) -> Column:
     """Optional minus and digits within int range, else null."""
     t = F.trim(_col(c))
@@ -38,12 +33,15 @@ def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Plain decimal text rounded half away from zero to `scale` places.
 
     Null when the text is not '-?digits[.digits]' or the rounded value does
-    not fit decimal(precision, scale).
+    not fit decimal(precision, scale). Rounding half away from zero to k
+    places depends only on the first k + 1 fractional digits, so the text is
+    cut there and cast to a long-backed decimal(18, k + 1): exact, and no
+    arbitrary-precision arithmetic per row.
     """
     t = F.trim(_col(c))
-    cut = F.regexp_replace(t, r"^(-?[0-9]+(\.[0-9]{1,%d})?)[0-9]*$" % _KEEP_FRACTION, "$1")
-    wide = cut.try_cast(f"decimal(38,{_KEEP_FRACTION})")
-    rounded = F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
+    dot = F.instr(t, ".")
+    cut = F.when(dot > 0, t.substr(F.lit(1), dot + F.lit(scale + 1))).otherwise(t)
+    rounded = F.round(cut.try_cast(f"decimal(18,{scale + 1})"), scale).try_cast(f"decimal({precision},{scale})")
     return F.when(t.rlike(DECIMAL_SHAPE), rounded)
 
 

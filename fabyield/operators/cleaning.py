@@ -158,8 +158,8 @@ def resolve_keys(prepared: DataFrame, dims: Dimensions, broadcast_lots: bool = F
     return _lookup(out, dims.failure_modes, "failure_code", "failure_key", "failure_code_r", True)
 
 
-def _rules() -> list[tuple[str, Column]]:
-    """(rule name, broken) pairs; each condition is a non-null Boolean."""
+def _row_rules() -> list[tuple[str, Column]]:
+    """(rule name, broken) for every rule decided by the row alone; non-null Booleans."""
     c = F.col
 
     def broken(cond: Column) -> Column:
@@ -170,7 +170,6 @@ def _rules() -> list[tuple[str, Column]]:
         m = _malformed(field)
         measurement_bad = m if measurement_bad is None else (measurement_bad | m)
     return [
-        ("repeated_serial", ~F.coalesce(c("_first"), F.lit(False))),
         ("bad_serial", c("serial_number").isNull() | broken(F.length("serial_key") > MAX_SERIAL_LENGTH)),
         ("unknown_lot", c("lot_code_r").isNull()),
         ("unknown_line", c("line_code_r").isNull()),
@@ -213,19 +212,52 @@ RULE_NAMES = (
 )
 
 
+def resolved_rows(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> DataFrame:
+    """One narrow pass per staged row: typed fact columns, the serial key and the
+    row-level rules already broken (`_row_rules`), ready for the two
+    first-load rules of gate_rows.
+    """
+    prepared = resolve_keys(prepare(staged), dims, broadcast_lots)
+    row_rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _row_rules()]))
+    return prepared.select(
+        "raw_id",
+        "serial_key",
+        row_rules.alias("_row_rules"),
+        "source_row_number",
+        F.col("lot_code_r").alias("lot_code"),
+        F.col("line_code_r").alias("line_code"),
+        F.col("product_code_r").alias("product_code"),
+        F.col("station_code_r").alias("station_code"),
+        F.col("failure_code_r").alias("failure_code"),
+        F.col("shift_label").alias("shift_name"),
+        "tested_at",
+        "outcome",
+        "cycle_time_seconds",
+        "measurement_value",
+        "lower_spec_limit",
+        "upper_spec_limit",
+        F.col("operator_key").alias("operator_code"),
+        "malformed",
+    )
+
+
 def gate(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> DataFrame:
-    """Every staged row with its typed and resolved values, failed_rules and accepted.
+    """Every staged row with its typed and resolved values, failed_rules and accepted."""
+    return gate_rows(resolved_rows(staged, dims, broadcast_lots))
+
+
+def gate_rows(rows: DataFrame) -> DataFrame:
+    """Add the two first-load rules to resolved rows (see resolved_rows) and decide.
 
     Output columns: raw_id, accepted, failed_rules, the fact columns (named as
-    in the fact; filled from the row whatever its verdict), and the
-    intermediate keys needed by the checks.
+    in the fact; filled from the row whatever its verdict) and malformed.
+    `rows` is used three times (serial firsts, source-row-number winners, the
+    rows themselves); persisting it avoids parsing three times.
     """
-    prepared = resolve_keys(prepare(staged), dims, broadcast_lots)
-    firsts = first_load_ids(prepared.select("raw_id", "serial_key"))
-    flagged = prepared.join(firsts, "raw_id", "left")
-    rules = _rules()
-    other = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
-    flagged = flagged.withColumn("_other_rules", other)
+    firsts = first_load_ids(rows.select("raw_id", "serial_key"))
+    flagged = rows.join(firsts, "raw_id", "left")
+    repeated = F.when(F.col("_first").isNull(), F.array(F.lit("repeated_serial"))).otherwise(F.array().cast("array<string>"))
+    flagged = flagged.withColumn("_other_rules", F.concat(repeated, F.col("_row_rules")))
     # Rows passing every other rule compete for their source row number.
     candidates = flagged.where(F.size("_other_rules") == 0).select("raw_id", "source_row_number")
     srn_winners = candidates.groupBy("source_row_number").agg(F.min("raw_id").alias("raw_id")).select(
@@ -243,18 +275,18 @@ def gate(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> D
         F.col("raw_id").alias("test_result_id"),
         "source_row_number",
         F.col("serial_key").alias("serial_number"),
-        F.col("lot_code_r").alias("lot_code"),
-        F.col("line_code_r").alias("line_code"),
-        F.col("product_code_r").alias("product_code"),
-        F.col("station_code_r").alias("station_code"),
-        F.col("failure_code_r").alias("failure_code"),
-        F.col("shift_label").alias("shift_name"),
+        "lot_code",
+        "line_code",
+        "product_code",
+        "station_code",
+        "failure_code",
+        "shift_name",
         "tested_at",
         "outcome",
         "cycle_time_seconds",
         "measurement_value",
         "lower_spec_limit",
         "upper_spec_limit",
-        F.col("operator_key").alias("operator_code"),
+        "operator_code",
         "malformed",
     )

@@ -19,12 +19,13 @@ import os
 import threading
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fabyield import schemas
-from fabyield.operators.cleaning import gate
+from fabyield.operators.cleaning import gate_rows, resolved_rows
 from fabyield.operators.conform import (
     DIMENSION_CODES,
     Dimensions,
@@ -100,8 +101,17 @@ class FactoryModel:
 
 def gate_and_write(spark: SparkSession, staged: DataFrame, dims: Dimensions, path: str) -> DataFrame:
     """Gate the staged rows and write them once, partitioned by the verdict."""
-    gated = gate(staged, dims).withColumn("processed_at", F.current_timestamp())
-    gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    # The resolved rows feed three branches of the gate: parse them once and
+    # keep them in executor storage (recomputed from the written staging if an
+    # executor is lost) until the gated rows are written.
+    resolved = resolved_rows(staged, dims).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Fill the cache in one job before the branches run concurrently.
+        resolved.count()
+        gated = gate_rows(resolved).withColumn("processed_at", F.current_timestamp())
+        gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+    finally:
+        resolved.unpersist()
     # Read back with the written schema (partition column last) so `accepted` stays Boolean.
     fields = [f for f in gated.schema.fields if f.name != "accepted"] + [gated.schema["accepted"]]
     return spark.read.schema(StructType(fields)).parquet(path)
