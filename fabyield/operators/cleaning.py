@@ -110,11 +110,6 @@ def keep_first_per_serial(staged: DataFrame, bucket_width: int = 1 << 20) -> Dat
     )
 
 
-def first_load_ids(keyed: DataFrame, key: str = "serial_key") -> DataFrame:
-    """The raw_id of the first load of every key value (null keys form one group)."""
-    return keyed.groupBy(key).agg(F.min("raw_id").alias("raw_id")).select("raw_id", F.lit(True).alias("_first"))
-
-
 def prepare(staged: DataFrame) -> DataFrame:
     """Staged rows with normalized keys, mapped labels and typed values added."""
     malformed = None
@@ -246,23 +241,36 @@ def gate(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> D
     return gate_rows(resolved_rows(staged, dims, broadcast_lots))
 
 
-def gate_rows(rows: DataFrame) -> DataFrame:
+def gate_rows(rows: DataFrame, prior_serials: DataFrame | None = None,
+              prior_source_rows: DataFrame | None = None) -> DataFrame:
     """Add the two first-load rules to resolved rows (see resolved_rows) and decide.
 
     Output columns: raw_id, accepted, failed_rules, the fact columns (named as
     in the fact; filled from the row whatever its verdict) and malformed.
     `rows` is used three times (serial firsts, source-row-number winners, the
     rows themselves); persisting it avoids parsing three times.
+
+    For a batch appended to an earlier load, prior_serials (column
+    serial_key, null meaning the null-serial group) lists serial keys of all
+    earlier staged rows, and prior_source_rows (column source_row_number) the
+    numbers taken by earlier accepted rows; a batch row repeating either is
+    not first.
     """
-    firsts = first_load_ids(rows.select("raw_id", "serial_key"))
+    keyed = rows.groupBy("serial_key").agg(F.min("raw_id").alias("raw_id"))
+    if prior_serials is not None:
+        seen = prior_serials.select(F.col("serial_key").alias("_seen_key")).distinct()
+        keyed = keyed.join(seen, keyed["serial_key"].eqNullSafe(seen["_seen_key"]), "left_anti")
+    firsts = keyed.select("raw_id", F.lit(True).alias("_first"))
     flagged = rows.join(firsts, "raw_id", "left")
     repeated = F.when(F.col("_first").isNull(), F.array(F.lit("repeated_serial"))).otherwise(F.array().cast("array<string>"))
     flagged = flagged.withColumn("_other_rules", F.concat(repeated, F.col("_row_rules")))
     # Rows passing every other rule compete for their source row number.
     candidates = flagged.where(F.size("_other_rules") == 0).select("raw_id", "source_row_number")
-    srn_winners = candidates.groupBy("source_row_number").agg(F.min("raw_id").alias("raw_id")).select(
-        "raw_id", F.lit(True).alias("_srn_first")
-    )
+    srn_firsts = candidates.groupBy("source_row_number").agg(F.min("raw_id").alias("raw_id"))
+    if prior_source_rows is not None:
+        taken = prior_source_rows.select("source_row_number").distinct()
+        srn_firsts = srn_firsts.join(taken, "source_row_number", "left_anti")
+    srn_winners = srn_firsts.select("raw_id", F.lit(True).alias("_srn_first"))
     gated = flagged.join(srn_winners, "raw_id", "left")
     srn_repeat = (F.size("_other_rules") == 0) & ~F.coalesce(F.col("_srn_first"), F.lit(False))
     failed = F.array_sort(

@@ -36,21 +36,21 @@ def tag_range_positions(df: DataFrame, order_cols: list[str | Column], num_parti
     return ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_SEQ, F.monotonically_increasing_id())
 
 
-def attach_ordinal(tagged: DataFrame, id_col: str) -> DataFrame:
-    """Replace the partition tags by a dense 1-based ordinal id_col.
+def attach_ordinal(tagged: DataFrame, id_col: str, start: int = 0) -> DataFrame:
+    """Replace the partition tags by a dense ordinal id_col numbered from start + 1.
 
     One small job counts the rows of each partition; the offsets (one number
     per partition, so bounded by the partition count, not the data) become a
     literal array, and the ordinal is a pure projection of every row.
     """
     counts = dict(tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, running = [], 0
+    offsets, running = [], start
     for part in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(part, 0)
     # monotonically_increasing_id() is (partition index << 33) + position in partition
     position = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("bigint"), 33)
-    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), F.col(_PART) + 1) if offsets else F.lit(start)
     return tagged.withColumn(id_col, (offset + position + F.lit(1)).cast("bigint")).drop(_PART, _SEQ)
 
 

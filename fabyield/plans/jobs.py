@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from fabyield.operators import analytics as A
 from fabyield.operators import cleaning as C
 from fabyield.operators import conform as D
+from fabyield.operators import quality as Q
 from fabyield.operators import reports as R
 from fabyield.operators.detail import derived_columns
+from fabyield.plans import nightly as N
 from fabyield.plans.model import model_for, read_dimension_extracts
 from fabyield.sources.extracts import read_extract
 
@@ -273,3 +275,87 @@ def approx_cycle_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_serials(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.approx_distinct_serials(read_extract(spark, source_dir, "tester_exports"))
+
+
+# --- data quality ---------------------------------------------------------
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.check_not_null(m.staged, m.fact)
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.check_unique(read_dimension_extracts(spark, source_dir), m.staged, m.fact)
+
+
+def check_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.check_orphans(read_dimension_extracts(spark, source_dir), m.dims, m.staged)
+
+
+def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.check_domain(read_dimension_extracts(spark, source_dir), m.dims, m.staged, m.fact)
+
+
+def check_outcome_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.check_outcome_consistency(C.resolved_rows(m.staged, m.dims), m.fact)
+
+
+def check_spec_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.check_spec_limits(C.cast_fields(m.staged), m.fact)
+
+
+def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_row_count(model_for(spark, source_dir).fact)
+
+
+def check_expected_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.check_expected_counts(model_for(spark, source_dir).gated)
+
+
+def load_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.load_summary(m.gated, A.yield_daily(m.detail))
+
+
+def reconcile_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    d = m.detail
+    return Q.reconcile_views(m.fact, d, A.yield_daily(d), A.station_performance(d), A.failure_pareto(d))
+
+
+def repeated_serials(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.repeated_serials(m.staged, m.gated)
+
+
+def strict_load_precheck(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.strict_load_precheck(model_for(spark, source_dir).gated)
+
+
+def profile_raw_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.profile_raw_labels(read_extract(spark, source_dir, "tester_exports"))
+
+
+def lot_assignment_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return Q.lot_assignment_mismatches(m.fact, m.dims.lots)
+
+
+# --- loading and publishing -----------------------------------------------
+
+def run_nightly_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the folder's load and publish it; the three check rows."""
+    return N.run_nightly_load(spark, source_dir, model=model_for(spark, source_dir))
+
+
+def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.register_views(spark, model_for(spark, source_dir))
+
+
+def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.write_clustered_fact(spark, model_for(spark, source_dir))

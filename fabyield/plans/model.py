@@ -112,17 +112,25 @@ def gate_and_write(spark: SparkSession, staged: DataFrame, dims: Dimensions, pat
         gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
     finally:
         resolved.unpersist()
-    # Read back with the written schema (partition column last) so `accepted` stays Boolean.
+    return _read_gated(spark, gated, path)
+
+
+def _read_gated(spark: SparkSession, gated: DataFrame, path: str) -> DataFrame:
+    """Read gated rows back with the written schema (partition column last), so `accepted` stays Boolean."""
     fields = [f for f in gated.schema.fields if f.name != "accepted"] + [gated.schema["accepted"]]
     return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def build_model(spark: SparkSession, source_dir: str, run_dir: str | None = None,
-                num_partitions: int | None = None) -> FactoryModel:
-    """Run the load of source_dir into a fresh run folder and return the model."""
+                num_partitions: int | None = None, exports: DataFrame | None = None) -> FactoryModel:
+    """Run the load of source_dir into a fresh run folder and return the model.
+
+    `exports` optionally replaces the folder's tester_exports rows with a
+    subset of sources.staging.read_exports() rows (for example one delivery).
+    """
     run_dir = run_dir or new_run_dir(spark, "load")
     dims, report = load_dimensions(spark, source_dir, run_dir)
-    staged = stage_exports(spark, source_dir, run_dir, num_partitions)
+    staged = stage_exports(spark, source_dir, run_dir, num_partitions, exports=exports)
     gated = gate_and_write(spark, staged, dims, f"{run_dir}/gated")
     return FactoryModel(source_dir, run_dir, dims, report, staged, gated)
 

@@ -29,20 +29,38 @@ def default_partitions(spark: SparkSession) -> int:
 
 
 def stage_rows(spark: SparkSession, exports: DataFrame, out_path: str,
-               tiebreak: tuple[str, ...] = (), num_partitions: int | None = None) -> DataFrame:
-    """Write `exports` with load-order positions to out_path and return it with raw_id."""
+               tiebreak: tuple[str, ...] = (), num_partitions: int | None = None,
+               start: int = 0) -> DataFrame:
+    """Write `exports` with load-order positions to out_path and return it with raw_id.
+
+    Ids run from start + 1; a later batch whose files all sort after the
+    earlier ones continues the numbering of the earlier load.
+    """
     n = num_partitions or default_partitions(spark)
     tagged = tag_range_positions(exports, [*LOAD_ORDER, *tiebreak], n)
     tagged.drop(*tiebreak).write.mode("errorifexists").parquet(out_path)
-    return attach_ordinal(spark.read.parquet(out_path), "raw_id").select(*STAGED_COLUMNS)
+    return attach_ordinal(spark.read.parquet(out_path), "raw_id", start).select(*STAGED_COLUMNS)
 
 
-def stage_exports(spark: SparkSession, source_dir: str, run_dir: str,
-                  num_partitions: int | None = None) -> DataFrame:
-    """Stage the tester_exports table of source_dir into run_dir."""
-    raw = read_extract(spark, source_dir, "tester_exports").select(
+POSITION_COLUMNS = ("_src_file", "_src_row")
+
+
+def read_exports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The tester_exports table with each row's physical position (file, row index) attached."""
+    return read_extract(spark, source_dir, "tester_exports").select(
         "*",
         F.col("_metadata.file_path").alias("_src_file"),
         F.col("_metadata.row_index").alias("_src_row"),
     )
-    return stage_rows(spark, raw, f"{run_dir}/staged", ("_src_file", "_src_row"), num_partitions)
+
+
+def stage_exports(spark: SparkSession, source_dir: str, run_dir: str,
+                  num_partitions: int | None = None, exports: DataFrame | None = None,
+                  start: int = 0, name: str = "staged") -> DataFrame:
+    """Stage tester exports (by default the table of source_dir) into run_dir.
+
+    `exports`, when given, is a subset of read_exports() rows (position
+    columns included), such as one delivery batch.
+    """
+    rows = exports if exports is not None else read_exports(spark, source_dir)
+    return stage_rows(spark, rows, f"{run_dir}/{name}", POSITION_COLUMNS, num_partitions, start)
