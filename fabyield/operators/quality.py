@@ -346,3 +346,18 @@ def lot_assignment_mismatches(fact: DataFrame, lots: DataFrame) -> DataFrame:
         mismatch.alias("mismatch"),
     )
 
+
+
+DIFF_COLUMNS = ("test_result_id", "serial_number", "outcome", "tested_at")
+
+
+def diff_tables(a: DataFrame, b: DataFrame, shown: tuple[str, ...] = DIFF_COLUMNS) -> DataFrame:
+    """Rows found on one side only, compared on all shared columns as multisets.
+
+    A row twice in `a` and once in `b` gives one 'a_only' row. Empty when
+    the two loads agree.
+    """
+    cols = [c for c in a.columns if c in b.columns]
+    a_only = a.select(*cols).exceptAll(b.select(*cols)).withColumn("side", F.lit("a_only"))
+    b_only = b.select(*cols).exceptAll(a.select(*cols)).withColumn("side", F.lit("b_only"))
+    return a_only.unionByName(b_only).select("side", *shown)

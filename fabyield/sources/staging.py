@@ -30,7 +30,7 @@ def default_partitions(spark: SparkSession) -> int:
 
 def stage_rows(spark: SparkSession, exports: DataFrame, out_path: str,
                tiebreak: tuple[str, ...] = (), num_partitions: int | None = None,
-               start: int = 0) -> DataFrame:
+               start: int = 0, mode: str = "errorifexists") -> DataFrame:
     """Write `exports` with load-order positions to out_path and return it with raw_id.
 
     Ids run from start + 1; a later batch whose files all sort after the
@@ -38,7 +38,7 @@ def stage_rows(spark: SparkSession, exports: DataFrame, out_path: str,
     """
     n = num_partitions or default_partitions(spark)
     tagged = tag_range_positions(exports, [*LOAD_ORDER, *tiebreak], n)
-    tagged.drop(*tiebreak).write.mode("errorifexists").parquet(out_path)
+    tagged.drop(*tiebreak).write.mode(mode).parquet(out_path)
     return attach_ordinal(spark.read.parquet(out_path), "raw_id", start).select(*STAGED_COLUMNS)
 
 
