@@ -18,6 +18,7 @@ from fabyield.operators import conform as D
 from fabyield.operators import quality as Q
 from fabyield.operators import reports as R
 from fabyield.operators.detail import derived_columns
+from fabyield.operators.risk import train_failure_risk
 from fabyield.plans import nightly as N
 from fabyield.plans.model import model_for, read_dimension_extracts
 from fabyield.sources.extracts import read_extract
@@ -359,3 +360,11 @@ def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.write_clustered_fact(spark, model_for(spark, source_dir))
+
+
+# --- modelling --------------------------------------------------------------
+
+def failure_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every unit's learned failure probability (model trained on a hash-split 80%)."""
+    detail = _detail(spark, source_dir)
+    return train_failure_risk(detail).score_units(detail)
