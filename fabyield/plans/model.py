@@ -19,7 +19,6 @@ import os
 import threading
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -101,17 +100,13 @@ class FactoryModel:
 
 def gate_and_write(spark: SparkSession, staged: DataFrame, dims: Dimensions, path: str) -> DataFrame:
     """Gate the staged rows and write them once, partitioned by the verdict."""
-    # The resolved rows feed three branches of the gate: parse them once and
-    # keep them in executor storage (recomputed from the written staging if an
-    # executor is lost) until the gated rows are written.
-    resolved = resolved_rows(staged, dims).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Fill the cache in one job before the branches run concurrently.
-        resolved.count()
-        gated = gate_rows(resolved).withColumn("processed_at", F.current_timestamp())
-        gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
-    finally:
-        resolved.unpersist()
+    # The resolved rows feed three branches of the gate (serial firsts,
+    # source-row-number winners, the rows): parse them once, write them next
+    # to the staging and read the narrow typed rows back for all three.
+    resolved_path = f"{path}_resolved"
+    resolved_rows(staged, dims).write.mode("errorifexists").parquet(resolved_path)
+    gated = gate_rows(spark.read.parquet(resolved_path)).withColumn("processed_at", F.current_timestamp())
+    gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
     return _read_gated(spark, gated, path)
 
 
