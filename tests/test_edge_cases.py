@@ -18,6 +18,7 @@ from fabyield.operators.ordering import number_within_groups, tag_range_position
 
 
 def dims(spark):
+    # made-up plants, lines, products, stations, modes and lots for the tests
     ex = {
         "plant_sites": spark.createDataFrame([("P1", "Plant one", "X", "UTC")], schemas.PLANT_SITES),
         "production_lines": spark.createDataFrame([("L1", "P1", "Line"), ("L2", " p1", "Line"), ("L9", "PX", "Orphan")],

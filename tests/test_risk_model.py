@@ -15,5 +15,5 @@ def test_held_out_auc_and_scores(spark):
     bounds = scored.agg({"failure_probability": "min"}).first()[0], scored.agg({"failure_probability": "max"}).first()[0]
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     drivers = dict(model.risk_drivers())
-    # the line with the most failures carries more risk than the median line
-    assert len(drivers) > 10
+    # one coefficient per seen line, shift, product, station and week, plus the day number
+    assert len(drivers) > 10 and "day_number" in drivers
