@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield.llm import class_lm, decontaminate, exact_dedup, language_id, licenses, sentencepiece_codec, simhash_dedup
+from fabyield.llm import class_lm, decontaminate, exact_dedup, language_id, licenses, line_dedup
+from fabyield.llm import personal_data as pii
+from fabyield.llm import sentencepiece_codec, simhash_dedup
 from fabyield.llm.rows import ROW
 
 
@@ -63,3 +65,16 @@ def sentencepiece_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """The SentencePiece tokens of every document, under the model in the folder that TOKENIZER_DIR names."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepiece_codec.encode(_table(spark, source_dir, "documents"), model).drop(*ROW)
+
+
+def near_duplicate_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which line stays for every group of similar lines in the documents."""
+    return line_dedup.near_duplicate_lines(_table(spark, source_dir, "documents")).drop(*ROW)
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds personal data, to mask it before training."""
+    found = pii.personal_data(_table(spark, source_dir, "documents"))
+    counts = [pii.count("formats", kind).alias(f"n_{kind}") for kind in pii.KINDS[:pii.IDENTIFIER]]
+    return found.select("doc_id", *counts, F.sha2(pii.listed("formats"), 256).alias("base_sha256"),
+                        pii.listed("spans").alias("spans"))

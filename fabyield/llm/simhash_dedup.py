@@ -166,11 +166,11 @@ def _links(codes: DataFrame, radius: int, node_rows: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, node_rows: int = NODE_ROWS) -> DataFrame:
-    """doc_id, ROW, fingerprint (long) and component_id, one row for each row of docs.
+    """doc_id, ROW, fingerprint (long), component and component_id, one row for each row of docs.
 
     Rows whose fingerprints differ in at most `radius` bits are linked;
-    component_id is the smallest doc_id that links lead to, the row's own
-    included (null if all of these are null). Null and wordless texts have
+    component is the smallest fingerprint that links lead to, component_id the
+    smallest doc_id, the row's own included (null if all of these are null). Null and wordless texts have
     fingerprint 0 and are linked like any other. Other columns of docs are ignored.
     """
     rows = saved(fingerprints(docs, shingle), "simhash")
@@ -179,8 +179,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2, node_row
     member = codes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     member = member.select("fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root"))
     lowest = member.groupBy("root").agg(F.min("lowest").alias("component_id"))
-    named = member.join(lowest, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", *ROW, "fingerprint", "component_id")
+    named = member.join(lowest, "root").select("fingerprint", F.col("root").alias("component"), "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", *ROW, "fingerprint", "component", "component_id")
 
 
 def hex_digits(code: str) -> Column:
