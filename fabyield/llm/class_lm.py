@@ -80,6 +80,15 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word", "shape").agg(F.sum("n").alias("n")).where("n > 0")
 
 
+def _most_frequent(words: DataFrame, most: int) -> DataFrame:
+    """The words above a count that at most `most` words reach; sixteen steps to a doubling of the count."""
+    step = F.floor(F.log2("n") * 16)
+    sizes = words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
+    reached = np.cumsum([row["count"] for row in sizes])
+    steps = [row["step"] for row, total in zip(sizes, reached, strict=True) if total <= most]
+    return words.where(step >= steps[-1]) if steps else words.limit(0)
+
+
 @dataclass
 class Held:
     """What every task holds: the most frequent words by key, with their counts and classes."""
@@ -181,7 +190,7 @@ def score(docs: DataFrame, train: DataFrame, clustered_words: int = CLUSTERED_WO
     """
     words = saved(count_words(train), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = words.orderBy(F.desc("n"), "word").limit(held_words).toPandas()
+    top = _most_frequent(words, held_words).toPandas().sort_values(["n", "word"], ascending=[False, True])
     inner = top[top["shape"] != END_CLASS].head(clustered_words).sort_values("word")
     clustered = Held(inner["word"].to_numpy(), inner["n"].to_numpy(), np.empty(0))
     neighbours = saved(_neighbours(train, clustered), "word-neighbours")
