@@ -22,9 +22,9 @@ from fabyield.llm.rows import ROW, located, saved
 
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Two lines with similarity s meet with probability 1 - (1 - s**BAND_ROWS)**BANDS: 0.997 at 0.8.
-BANDS = 8
-BAND_ROWS = 3
+#: Two lines with similarity s meet with probability 1 - (1 - s**BAND_ROWS)**BANDS: 0.998 at 0.8, 0.00002 at 0.1.
+BANDS = 20
+BAND_ROWS = 6
 #: Characters whose hashes are computed at once, if the text in hand is not longer.
 CHARACTERS_AT_ONCE = 500_000
 
@@ -32,9 +32,13 @@ _MARKS = np.random.default_rng(7).integers(1, 1 << 32, (BANDS * BAND_ROWS, 2), n
 _PAD = "\n" * (SHINGLE - 1)
 
 
+def _plain(line: str) -> str:
+    return line.strip().lower()
+
+
 def _lines(text: str | None) -> list[tuple[int, str]]:
     """The lines that are not blank, with their numbers from 0, lower-cased and trimmed."""
-    return [(n, line) for n, line in enumerate(map(str.strip, (text or "").lower().split("\n"))) if line]
+    return [(n, line) for n, line in enumerate(map(_plain, (text or "").split("\n"))) if line]
 
 
 def band_keys(lines: list[str]) -> np.ndarray:
@@ -58,29 +62,41 @@ def band_keys(lines: list[str]) -> np.ndarray:
     return keys
 
 
-def _signed_lines(docs: DataFrame) -> DataFrame:
-    """doc_id, ROW, line, key (of the exact line) and bands of every line that is not blank."""
+def _keyed_lines(docs: DataFrame) -> DataFrame:
+    """doc_id, ROW, line and key (64-bit hash of the line) of every line that is not blank."""
+
+    def key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(row, n, xxhash.xxh3_64_intdigest(line))
+                     for row, text in enumerate(batch.column("text")) for n, line in _lines(text.as_py())]
+            rows, numbers, keys = np.array(found, np.uint64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(rows)) for c in ("doc_id", *ROW)), pa.array(numbers.astype(np.int32)),
+                 pa.array(keys.astype(np.int64))], ["doc_id", *ROW, "line", "key"])
+
+    texts = located(docs, F.col("doc_id"), F.col("text"))
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(key, f"doc_id {kind}, row_file string, row_number long, line int, key long")
+
+
+def _banded_lines(docs: DataFrame) -> DataFrame:
+    """(band, key): every band key of every distinct line; a line comes once for each batch of texts that has it."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, held, size = batch.column("text"), [], 0
-            for row in range(len(batch)):
-                found = _lines(texts[row].as_py())
-                held += [(row, n, line) for n, line in found]
-                size += sum(len(line) for _, line in found)
+            seen, held, size = set(), [], 0
+            for row, text in enumerate(batch.column("text")):
+                new = {line for _, line in _lines(text.as_py())} - seen
+                seen |= new
+                held += new
+                size += sum(map(len, new))
                 if held and (size > CHARACTERS_AT_ONCE or row == len(batch) - 1):
-                    rows, numbers, lines = zip(*held, strict=True)
-                    bands = pa.array(band_keys(lines).view(np.int64).ravel())
-                    yield pa.RecordBatch.from_arrays(
-                        [*(batch.column(c).take(pa.array(rows)) for c in ("doc_id", *ROW)), pa.array(numbers, pa.int32()),
-                         pa.array([xxhash.xxh3_128_digest(x) for x in lines], pa.binary()),
-                         pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * BANDS, bands)],
-                        ["doc_id", *ROW, "line", "key", "bands"])
+                    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, held), np.uint64, len(held)).view(np.int64)
+                    bands = band_keys(held).view(np.int64).ravel()
+                    yield pa.RecordBatch.from_pydict({"band": bands, "key": np.repeat(keys, BANDS)})
                     held, size = [], 0
 
-    texts = located(docs, F.col("doc_id"), F.col("text"))
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"doc_id {kind}, row_file string, row_number long, line int, key binary, bands array<long>")
+    return docs.select("text").mapInArrow(sign, "band long, key long")
 
 
 def similarity(a: str, b: str) -> float:
@@ -94,11 +110,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def alike(one: pd.Series, two: pd.Series) -> pd.Series:
-        return pd.Series([similarity(a, b) >= least for a, b in zip(one, two, strict=True)], dtype=bool)
+        return pd.Series([similarity(a, b) >= least for a, b in zip(map(_plain, one), map(_plain, two), strict=True)],
+                         dtype=bool)
 
     both = pairs.join(texts.toDF("a", "one"), "a").join(texts.toDF("b", "two"), "b")
-    size = F.char_length("one") / F.char_length("two")  # a much longer line cannot be similar unless it repeats itself
-    return both.where(alike("one", "two") & size.isNotNull()).select("a", "b")
+    return both.where(alike("one", "two")).select("a", "b")
 
 
 def near_duplicate_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -110,34 +126,31 @@ def near_duplicate_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFram
     keep_id and keep_line name it; line numbers start at 0. Null texts have no
     lines. Other columns of docs are ignored.
     """
-    lines = saved(_signed_lines(docs), "lines")
-    place = F.struct("doc_id", *ROW, "line")
-    distinct = lines.groupBy("key").agg(F.min(place).alias("first"), F.any_value("bands").alias("bands"))
-    distinct = saved(distinct.withColumn("number", F.monotonically_increasing_id()), "distinct-lines")
-
-    banded = distinct.select("number", F.posexplode("bands").alias("n", "band"))
-    shared = banded.groupBy("n", "band").agg(F.min("number").alias("b"), F.count("*").alias("size")).where("size > 1")
-    met = saved(banded.join(shared.drop("size"), ["n", "band"]).withColumnRenamed("number", "a"), "line-bands")
-    wanted = met.select(F.col("a").alias("number")).distinct().join(distinct, "number").select("number", "first.*")
-    text = F.trim(F.lower(F.get(F.split("text", "\n"), F.col("line"))))
-    texts = located(docs, F.col("text")).join(wanted.drop("doc_id"), ROW).select("number", text.alias("text"))
+    lines = saved(_keyed_lines(docs), "lines")
+    distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", *ROW, "line")).alias("first"))
+
+    banded = _banded_lines(docs).repartition("band")  # dealt out once, for the groups and for the join
+    shared = banded.groupBy("band").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b <> last")
+    met = saved(banded.join(shared.drop("last"), "band").withColumnRenamed("key", "a").distinct(), "line-bands")
+    wanted = met.select(F.col("a").alias("key")).distinct().join(distinct, "key").select("key", "first.*")
+    text = F.get(F.split("text", "\n"), F.col("line"))
+    texts = located(docs, F.col("text")).join(wanted.drop("doc_id"), ROW).select("key", text.alias("text"))
     texts = saved(texts, "line-texts")
 
     links = saved(_similar(met.where("a <> b").select("a", "b").distinct(), texts, least), "line-links")
     roots = connected_components(links)
-    placed = met.join(roots.toDF("a", "root"), "a", "left").select("n", "band", "a", F.coalesce("root", "a").alias("root"))
-    apart = placed.groupBy("n", "band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    apart = saved(placed.join(apart.select("n", "band"), ["n", "band"]), "line-bands-apart")
-    other = apart.toDF("n", "band", "b", "other_root")
-    rest = apart.join(other, ["n", "band"]).where("root < other_root").select("a", "b").distinct()
+    placed = met.join(roots.toDF("a", "root"), "a", "left").select("band", "a", F.coalesce("root", "a").alias("root"))
+    apart = placed.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = saved(placed.join(apart.select("band"), "band"), "line-bands-apart")
+    rest = apart.join(apart.toDF("band", "b", "other_root"), "band").where("root < other_root").select("a", "b").distinct()
     roots = connected_components(links.union(_similar(rest, texts, least)))
 
-    placed = distinct.join(roots.toDF("number", "root"), "number", "left")
-    placed = placed.select("key", "first", F.coalesce("root", "number").alias("root"))
+    placed = distinct.join(roots.toDF("key", "root"), "key", "left")
+    placed = placed.select("key", "first", F.coalesce("root", "key").alias("root"))
     keep = placed.groupBy("root").agg(F.min("first").alias("keep"))
     verdict = placed.join(keep, "root").select("key", "keep")
     kept = F.expr(" and ".join(f"{c} = keep.{c}" for c in (*ROW, "line")))
-    return lines.drop("bands").join(verdict, "key").select(
+    return lines.join(verdict, "key").select(
         "doc_id", *ROW, "line", F.col("keep.doc_id").alias("keep_id"), F.col("keep.line").alias("keep_line"), kept.alias("kept"))
 
 
