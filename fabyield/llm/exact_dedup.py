@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield.llm.rows import ROW, ascii_lower, located, saved
+from fabyield.llm.rows import ROW, ascii_lower, located, saved, stored
 from fabyield.sources.workspace import new_run_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, digest: Callable[[Column], Column] = sha25
     this id too, one. Texts that share a digest but differ are told apart by
     their bytes. Other columns of docs are ignored.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, stored(docs)
     text = ascii_lower(F.col("text"))
     rows = saved(located(docs, F.col("doc_id"), digest(text).alias("text_sha256")), "digests")
     source = rows.inputFiles()[0].rpartition("/")[0] if rows.inputFiles() else None

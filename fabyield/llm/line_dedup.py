@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fabyield.llm.components import connected_components
-from fabyield.llm.rows import ROW, located, saved
+from fabyield.llm.rows import ROW, located, saved, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -126,6 +126,7 @@ def near_duplicate_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFram
     keep_id and keep_line name it; line numbers start at 0. Null texts have no
     lines. Other columns of docs are ignored.
     """
+    docs = stored(docs)
     lines = saved(_keyed_lines(docs), "lines")
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", *ROW, "line")).alias("first"))
 
@@ -157,6 +158,7 @@ def near_duplicate_lines(docs: DataFrame, least: float = SIMILARITY) -> DataFram
 def drop_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """docs with the lines removed from text that `lines`, as near_duplicate_lines gives it, does not keep."""
     dropped = lines.where("not kept").groupBy(*ROW).agg(F.collect_set("line").alias("dropped"))
+    docs = stored(docs)
     whole = F.struct(*[docs[c] for c in docs.columns]).alias("whole")
     rows = located(docs, whole).join(dropped, ROW, "left")
     left = F.filter(F.split("whole.text", "\n"), lambda _, n: ~F.array_contains("dropped", n))

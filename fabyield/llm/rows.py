@@ -24,21 +24,31 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _places() -> list[Column]:
+    return [F.col("_metadata.file_path").alias(ROW[0]), F.col("_metadata.row_index").alias(ROW[1])]
+
+
+def stored(docs: DataFrame) -> DataFrame:
+    """docs if its rows come straight from files, else docs written once and read back."""
+    try:
+        docs.select(*_places())
+        return docs
+    except AnalysisException:
+        return saved(docs, "rows")
+
+
 def located(docs: DataFrame, *columns: Column) -> DataFrame:
     """The given columns and ROW, the file and position of each row.
 
-    Ids may be null or repeated; the position in storage never is. A table that
-    does not come from files is written first.
+    Ids may be null or repeated; the position in storage never is. To match ROW
+    of two results over a table that does not come from files, pass stored(docs) to both.
     """
-    place = [F.col("_metadata.file_path").alias(ROW[0]), F.col("_metadata.row_index").alias(ROW[1])]
-    try:
-        return docs.select(*columns, *place)
-    except AnalysisException:
-        return saved(docs, "rows").select(*columns, *place)
+    return stored(docs).select(*columns, *_places())
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """docs without the rows that dropped names by ROW; all columns as they are."""
+    docs = stored(docs)
     whole = F.struct(*[docs[c] for c in docs.columns]).alias("whole")
     return located(docs, whole).join(dropped.select(*ROW), ROW, "left_anti").select("whole.*")
 
