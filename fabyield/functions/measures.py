@@ -33,7 +33,7 @@ def defect_rate() -> Column:
 
 def average_cycle_time() -> Column:
     """Exact decimal sum over the count of non-null cycle times, as double."""
-    total = F.sum(F.col("cycle_time_seconds").cast("decimal(38,2)")).cast("double")
+    total = F.sum("cycle_time_seconds").cast("double")
     return F.try_divide(total, F.count("cycle_time_seconds").cast("double"))
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from fabyield.functions.text import _col
 
-INT_SHAPE = r"^-?[0-9]+$"
-DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
-TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+INT_SHAPE = r"^-?[0-9]+\z"
+DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?\z"
+TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def parse_int(c: Column | str) -> Column:
     """Optional minus and digits within int range, else null."""

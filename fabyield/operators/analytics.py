@@ -36,7 +36,7 @@ def _failed() -> Column:
 
 
 def _cycle_sum() -> Column:
-    return F.sum(F.col("cycle_time_seconds").cast("decimal(38,2)")).alias("_cycle_sum")
+    return F.sum("cycle_time_seconds").alias("_cycle_sum")
 
 
 def _cycle_n() -> Column:

@@ -141,12 +141,12 @@ def _lookup(df: DataFrame, dim: DataFrame, code: str, key: str, out: str, broadc
     return df.join(right, key, "left")
 
 
-def resolve_keys(prepared: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> DataFrame:
+def resolve_keys(prepared: DataFrame, dims: Dimensions) -> DataFrame:
     """Add resolved codes (lot_code_r, line_code_r, ...): the matched normalized code or null.
 
     A row's line and product are never compared with its lot's.
     """
-    out = _lookup(prepared, dims.lots, "lot_code", "lot_key", "lot_code_r", broadcast_lots)
+    out = _lookup(prepared, dims.lots, "lot_code", "lot_key", "lot_code_r", False)
     out = _lookup(out, dims.lines, "line_code", "line_key", "line_code_r", True)
     out = _lookup(out, dims.products, "product_code", "product_key", "product_code_r", True)
     out = _lookup(out, dims.stations, "station_code", "station_key", "station_code_r", True)
@@ -207,12 +207,12 @@ RULE_NAMES = (
 )
 
 
-def resolved_rows(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> DataFrame:
+def resolved_rows(staged: DataFrame, dims: Dimensions) -> DataFrame:
     """One narrow pass per staged row: typed fact columns, the serial key and the
     row-level rules already broken (`_row_rules`), ready for the two
     first-load rules of gate_rows.
     """
-    prepared = resolve_keys(prepare(staged), dims, broadcast_lots)
+    prepared = resolve_keys(prepare(staged), dims)
     row_rules = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in _row_rules()]))
     return prepared.select(
         "raw_id",
@@ -236,9 +236,9 @@ def resolved_rows(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = Fa
     )
 
 
-def gate(staged: DataFrame, dims: Dimensions, broadcast_lots: bool = False) -> DataFrame:
+def gate(staged: DataFrame, dims: Dimensions) -> DataFrame:
     """Every staged row with its typed and resolved values, failed_rules and accepted."""
-    return gate_rows(resolved_rows(staged, dims, broadcast_lots))
+    return gate_rows(resolved_rows(staged, dims))
 
 
 def gate_rows(rows: DataFrame, prior_serials: DataFrame | None = None,

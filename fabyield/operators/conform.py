@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fabyield.functions.text import norm, strip_spaces
 from fabyield.operators.ordering import number_in_place
+from fabyield.sources.workspace import new_run_dir
 
 
 class DimensionError(ValueError):
@@ -103,6 +104,7 @@ def repeated_codes(extracts: dict[str, DataFrame]) -> DataFrame:
     parts = [
         extracts[table].select(F.lit(table).alias("table"), norm(code).alias("code"))
         for table, code in DIMENSION_CODES.values()
+        if table in extracts
     ]
     union = parts[0]
     for p in parts[1:]:
@@ -115,24 +117,28 @@ def repeated_codes(extracts: dict[str, DataFrame]) -> DataFrame:
 
 
 def validate_extracts(extracts: dict[str, DataFrame]) -> None:
-    """Raise DimensionError when an extract breaks a load-stopping rule.
+    """Raise DimensionError when one of the given extracts breaks a load-stopping rule.
 
     Rules: a normalized code twice in one extract; a product target that is
     null or not above 0; a station test type other than AOI, ICT or FCT.
-    One small job: the rule violations are unioned and at most one is fetched.
+    All violations are written to a table that the error names, with the first few.
     """
     problems = repeated_codes(extracts).select(
         F.concat(F.lit("repeated code in "), F.col("table"), F.lit(": "), F.coalesce("code", F.lit("<null>"))).alias("problem")
     )
-    bad_target = extracts["products"].where(
-        F.col("target_cycle_seconds").isNull() | (F.col("target_cycle_seconds") <= 0)
-    ).select(F.concat(F.lit("product target not above 0: "), F.coalesce(norm("product_code"), F.lit("<null>"))).alias("problem"))
-    bad_type = extracts["test_stations"].where(
-        ~F.coalesce(norm("test_type").isin(*VALID_TEST_TYPES), F.lit(False))
-    ).select(F.concat(F.lit("unknown test type at station "), F.coalesce(norm("station_code"), F.lit("<null>"))).alias("problem"))
-    found = problems.unionByName(bad_target).unionByName(bad_type).limit(5).collect()
-    if found:
-        raise DimensionError("; ".join(r["problem"] for r in found))
+    if "products" in extracts:
+        bad_target = F.col("target_cycle_seconds").isNull() | (F.col("target_cycle_seconds") <= 0)
+        named = F.concat(F.lit("product target not above 0: "), F.coalesce(norm("product_code"), F.lit("<null>")))
+        problems = problems.unionByName(extracts["products"].where(bad_target).select(named.alias("problem")))
+    if "test_stations" in extracts:
+        bad_type = ~F.coalesce(norm("test_type").isin(*VALID_TEST_TYPES), F.lit(False))
+        named = F.concat(F.lit("unknown test type at station "), F.coalesce(norm("station_code"), F.lit("<null>")))
+        problems = problems.unionByName(extracts["test_stations"].where(bad_type).select(named.alias("problem")))
+    first = [r["problem"] for r in problems.take(5)]
+    if first:
+        path = f"{new_run_dir(problems.sparkSession, 'dimension-problems')}/problems"
+        problems.write.parquet(path)
+        raise DimensionError(f"{'; '.join(first)} (all problems: {path})")
 
 
 @dataclass

@@ -20,7 +20,7 @@ from fabyield.operators import reports as R
 from fabyield.operators.detail import derived_columns
 from fabyield.operators.risk import train_failure_risk
 from fabyield.plans import nightly as N
-from fabyield.plans.model import model_for, read_dimension_extracts
+from fabyield.plans.model import model_for
 from fabyield.sources.extracts import read_extract
 
 
@@ -35,35 +35,35 @@ def load_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_for(spark, source_dir).dimension_report
 
 
-def _checked_extracts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    extracts = read_dimension_extracts(spark, source_dir)
+def _checked_extracts(spark: SparkSession, source_dir: str, *tables: str) -> dict[str, DataFrame]:
+    extracts = {t: read_extract(spark, source_dir, t) for t in tables}
     D.validate_extracts(extracts)
     return extracts
 
 
 def conform_plants(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.conform_plants(_checked_extracts(spark, source_dir)["plant_sites"])
+    return D.conform_plants(_checked_extracts(spark, source_dir, "plant_sites")["plant_sites"])
 
 
 def conform_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    e = _checked_extracts(spark, source_dir)
+    e = _checked_extracts(spark, source_dir, "production_lines", "plant_sites")
     return D.conform_lines(e["production_lines"], e["plant_sites"])
 
 
 def conform_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.conform_products(_checked_extracts(spark, source_dir)["products"])
+    return D.conform_products(_checked_extracts(spark, source_dir, "products")["products"])
 
 
 def conform_stations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.conform_stations(_checked_extracts(spark, source_dir)["test_stations"])
+    return D.conform_stations(_checked_extracts(spark, source_dir, "test_stations")["test_stations"])
 
 
 def conform_failure_modes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return D.conform_failure_modes(_checked_extracts(spark, source_dir)["failure_modes"])
+    return D.conform_failure_modes(_checked_extracts(spark, source_dir, "failure_modes")["failure_modes"])
 
 
 def conform_lots(spark: SparkSession, source_dir: str) -> DataFrame:
-    e = _checked_extracts(spark, source_dir)
+    e = _checked_extracts(spark, source_dir, "production_lots", "production_lines", "plant_sites", "products")
     lines = D.conform_lines(e["production_lines"], e["plant_sites"])
     return D.conform_lots(e["production_lots"], lines, D.conform_products(e["products"]))
 
@@ -350,8 +350,8 @@ def lot_assignment_mismatches(spark: SparkSession, source_dir: str) -> DataFrame
 # --- loading and publishing -----------------------------------------------
 
 def run_nightly_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Check the folder's load and publish it; the three check rows."""
-    return N.run_nightly_load(spark, source_dir, model=model_for(spark, source_dir))
+    """Load the folder, check it and publish it if every check passes; the three check rows."""
+    return N.run_nightly_load(spark, source_dir)
 
 
 def register_views(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -130,12 +130,19 @@ def build_model(spark: SparkSession, source_dir: str, run_dir: str | None = None
     return FactoryModel(source_dir, run_dir, dims, report, staged, gated)
 
 
-_MODELS: dict[tuple[str, str], FactoryModel] = {}
+_MODELS: dict[tuple[str, str], tuple[tuple, FactoryModel]] = {}
 _LOCK = threading.Lock()
 
 
+def _input_state(spark: SparkSession, source_dir: str) -> tuple:
+    """Changes whenever an input file is added, removed or written again; reads no file's content."""
+    paths = [f"{source_dir}/{t}.parquet" for t in (*DIMENSION_TABLES, "tester_exports")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def model_for(spark: SparkSession, source_dir: str) -> FactoryModel:
-    """The model of source_dir, built on first use within this Spark application.
+    """The model of source_dir, built on first use within this Spark application and when its files change.
 
     Reports over the same source folder share one load instead of re-running
     the cleaning job for each of them.
@@ -143,8 +150,9 @@ def model_for(spark: SparkSession, source_dir: str) -> FactoryModel:
     where = source_dir if "://" in source_dir else os.path.abspath(source_dir)
     key = (spark.sparkContext.applicationId, where)
     with _LOCK:
-        model = _MODELS.get(key)
-        if model is None:
+        state = _input_state(spark, source_dir)
+        loaded, model = _MODELS.get(key, (None, None))
+        if loaded != state:
             model = build_model(spark, source_dir)
-            _MODELS[key] = model
+            _MODELS[key] = state, model
         return model

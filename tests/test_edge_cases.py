@@ -8,13 +8,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fabyield import schemas
+from fabyield.functions import parsing
 from fabyield.functions.parsing import parse_decimal, parse_timestamp
 from fabyield.functions.rounding import round_pct, round_pct_change
 from fabyield.operators import analytics as A
 from fabyield.operators import reports as R
 from fabyield.operators.cleaning import gate, keep_first_per_serial
-from fabyield.operators.conform import Dimensions, conform_all
+from fabyield.operators.conform import DimensionError, Dimensions, conform_all
 from fabyield.operators.ordering import number_within_groups, tag_range_positions, attach_ordinal
+from fabyield.plans import jobs
+
+from .conftest import TABLES, data_dir
 
 
 def dims(spark):
@@ -235,3 +239,21 @@ def test_dimension_conform_drops_orphans(spark):
     assert sorted(r["line_code"] for r in d.lines.collect()) == ["L1", "L2"]
     assert [r["lot_code"] for r in d.lots.collect()] == ["LOT"]
     assert [r["test_type"] for r in d.stations.collect()] == ["AOI"]
+
+
+def test_text_after_a_number_or_time_does_not_parse(spark):
+    for tail in ("\n", "\t", "\u00a0"):
+        row = spark.createDataFrame([("7" + tail, "12.50" + tail, "2025-11-01 10:00:00" + tail)], "i string, d string, t string")
+        parsed = row.select(parsing.parse_int("i"), parsing.parse_decimal("d", 8, 2), parsing.parse_timestamp("t")).first()
+        assert tuple(parsed) == (None, None, None)
+
+
+def test_dimension_jobs_check_only_their_own_tables(spark, tmp_path):
+    for table in TABLES:
+        rows = spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet")
+        if table == "production_lots":  # a repeated code, made up for the test
+            rows = rows.union(rows.limit(1))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    assert jobs.conform_plants(spark, str(tmp_path)).count() == 5
+    with pytest.raises(DimensionError, match="repeated code in production_lots"):
+        jobs.conform_lots(spark, str(tmp_path))

@@ -3,10 +3,10 @@
 from pyspark.sql import functions as F
 
 from fabyield.operators import analytics as A
-from fabyield.plans import nightly
-from fabyield.plans.model import model_for
+from fabyield.plans import jobs, nightly
+from fabyield.plans.model import build_model, model_for
 
-from .conftest import data_dir
+from .conftest import TABLES, data_dir
 
 
 def _same(a, b):
@@ -27,12 +27,31 @@ def test_nightly_load_publishes_views(spark):
 
 def test_failed_check_publishes_nothing(spark):
     model = model_for(spark, data_dir("sf0.001"))
-    try:
-        nightly.run_nightly_load(spark, model.source_dir, lo=1, hi=2, model=model)
-        raised = False
-    except nightly.LoadCheckFailed:
-        raised = True
-    assert raised
+    nightly.register_views(spark, model)
+    other = build_model(spark, data_dir("odd"))
+    checks = nightly.run_nightly_load(spark, other.source_dir, lo=1, hi=2, model=other).collect()
+    assert [r["check_name"] for r in checks if not r["passed"]] == ["fact_row_count"]
+    assert _same(spark.table("manufacturing.test_result"), model.fact)
+    assert _same(spark.table("analytics.v_yield_daily"), A.yield_daily(model.detail))
+
+
+def test_views_show_one_load(spark):
+    nightly.register_views(spark, model_for(spark, data_dir("odd")))
+    model = model_for(spark, data_dir("sf0.001"))
+    nightly.register_views(spark, model)
+    assert _same(spark.table("analytics.v_test_detail"), model.detail)
+    assert _same(spark.table("analytics.v_yield_daily"), A.yield_daily(model.detail))
+
+
+def test_new_export_file_is_loaded(spark, tmp_path):
+    for table in TABLES:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    exports = spark.read.parquet(f"{tmp_path}/tester_exports.parquet")
+    before = jobs.load_summary(spark, str(tmp_path)).first()
+    more = exports.limit(5).withColumn("export_file", F.lit("landing/tester-exports/2026/02/01/ICT-01_20260201_b0001.csv"))
+    more.coalesce(1).write.mode("append").parquet(f"{tmp_path}/tester_exports.parquet")
+    after = jobs.load_summary(spark, str(tmp_path)).first()
+    assert after[0] == before[0] + 5
 
 
 def test_clustered_copy_keeps_rows_under_filters(spark):
