@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 from fabyield.llm.rows import ROW, ascii_lower, located, saved, stored
 from fabyield.sources.workspace import new_run_dir
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE = "spark.sql.streaming.stateStore"
+#: State on disk; without space set aside in advance, which for many small states is more than they hold.
+_SETTINGS = {
+    f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE}.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_hex(text: Column) -> Column:
@@ -27,12 +31,14 @@ def sha256_hex(text: Column) -> Column:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession):
-    before = spark.conf.get(_PROVIDER)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def observe(spark: SparkSession, digests: str, state: str) -> DataFrame:
