@@ -62,7 +62,8 @@ def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE
     docs = docs.select("text", "lang").where("text is not null and lang is not null")
     share = docs.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = docs.join(share, "lang").where(part < F.col("share")).select("text", "lang")
+    # One row per language, as many as there are profiles, which every task holds anyway.
+    chosen = docs.join(F.broadcast(share), "lang").where(part < F.col("share")).select("text", "lang")
 
     def count(frames):
         for frame in frames:
