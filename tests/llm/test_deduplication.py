@@ -1,6 +1,8 @@
 """Deduplication operators against brute force, on small rows with nulls, repeats and ties."""
 
 import hashlib
+import itertools
+import random
 
 import numpy as np
 import pytest
@@ -78,3 +80,43 @@ def test_similar_lines_keep_the_first(spark):
                      (6, 0): (1, 3), (6, 1): (1, 3)}
     left = {r.doc_id: r.text for r in line_dedup.drop_lines(docs, lines).collect()}
     assert left == {1: rows[0][1], 2: "something else entirely", 3: "", 4: None, 5: "", 6: ""}
+
+
+def _edited_lines(count: int) -> list[str]:
+    """Made-up lines: copies of a few texts, each with one place changed."""
+    chance = random.Random(3)
+    texts = ["".join(chance.choice("abcdef gh") for _ in range(n)) for n in (1, 4, 30, 60, 200)]
+    lines = set()
+    while len(lines) < count:
+        text = chance.choice(texts)
+        at = chance.randrange(len(text) + 1)
+        edit = chance.choice("xyzé") * chance.randint(0, 3)
+        lines.add((text[:at] + edit + text[at + chance.randint(0, 6) :]).strip() or f"q{len(lines)}")
+    return sorted(lines)
+
+
+def _brute_force_groups(lines: list[str]) -> set[frozenset[int]]:
+    """Line numbers joined wherever two lines share 0.8 of their five-character shingles."""
+    padded = [line + "\n" * 4 for line in lines]
+    sets = [{p[n : n + 5] for n in range(len(p) - 4)} for p in padded]
+    groups = {n: {n} for n in range(len(lines))}
+    for a, b in itertools.combinations(range(len(lines)), 2):
+        if groups[a] is not groups[b] and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8:
+            groups[a] |= groups[b]
+            groups.update(dict.fromkeys(groups[b], groups[a]))
+    return {frozenset(g) for g in groups.values()}
+
+
+def test_linked_lines_equal_brute_force():
+    lines = _edited_lines(130)
+    groups = {}
+    for n, first in enumerate(line_dedup.link_lines(lines)):
+        groups.setdefault(first, set()).add(n)
+    assert {frozenset(g) for g in groups.values()} == _brute_force_groups(lines)
+
+
+def test_bands_of_many_cells_give_the_same_groups(spark):
+    docs = spark.createDataFrame(list(enumerate(_edited_lines(100))), "doc_id long, text string")
+    whole, cut = (
+        {(r.doc_id, r.keep_id) for r in line_dedup.near_duplicate_lines(docs, cell_lines=n).collect()} for n in (1000, 7))
+    assert whole == cut and len(whole) == 100
