@@ -4,18 +4,16 @@ The result equals a full reload of all files when every new file sorts after
 every file already loaded (new ids continue the old numbering). A new row is
 the first load of its serial only if no earlier staged row, accepted or not,
 carried that serial; its source row number must not repeat one taken by an
-accepted row. Files already loaded are skipped, so a rerun adds nothing.
+accepted row. Files already loaded are skipped, so a rerun adds nothing. The
+result is a model like that of a full load, on which the next delivery builds.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield import schemas
 from fabyield.functions.text import norm
 from fabyield.operators.cleaning import gate_rows, resolved_rows
 from fabyield.plans.model import FactoryModel, _read_gated
@@ -27,18 +25,8 @@ class OutOfOrderBatch(ValueError):
     """A new file sorts before a file of the existing load."""
 
 
-@dataclass
-class AppendedLoad:
-    staged: DataFrame
-    gated: DataFrame
-
-    @property
-    def fact(self) -> DataFrame:
-        return self.gated.where(F.col("accepted")).select(*schemas.FACT_COLUMNS)
-
-
-def append_exports(spark: SparkSession, model: FactoryModel, batch: DataFrame, run_dir: str | None = None) -> AppendedLoad:
-    """Stage and gate a batch of export rows (read_exports() rows) after an existing load."""
+def append_exports(spark: SparkSession, model: FactoryModel, batch: DataFrame, run_dir: str | None = None) -> FactoryModel:
+    """The model after staging and gating a batch of export rows (read_exports() rows) behind those it has."""
     run_dir = run_dir or new_run_dir(spark, "append")
     loaded_files = model.staged.select("export_file").distinct()
     new = batch.join(loaded_files, "export_file", "left_anti")
@@ -58,9 +46,11 @@ def append_exports(spark: SparkSession, model: FactoryModel, batch: DataFrame, r
         gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
     finally:
         resolved.unpersist()
-    return AppendedLoad(staged, _read_gated(spark, gated, path))
-
-
-def merged_fact(model: FactoryModel, appended: AppendedLoad) -> DataFrame:
-    """The fact after the append: existing rows unchanged plus the batch's accepted rows."""
-    return model.fact.unionByName(appended.fact)
+    return FactoryModel(
+        model.source_dir,
+        run_dir,
+        model.dims,
+        model.dimension_report,
+        model.staged.unionByName(staged),
+        model.gated.unionByName(_read_gated(spark, gated, path)),
+    )
