@@ -258,7 +258,10 @@ def gate_rows(rows: DataFrame, prior_serials: DataFrame | None = None,
     """
     keyed = rows.groupBy("serial_key").agg(F.min("raw_id").alias("raw_id"))
     if prior_serials is not None:
-        seen = prior_serials.select(F.col("serial_key").alias("_seen_key")).distinct()
+        # Only the batch's own keys matter; as the small side they can be broadcast, and the history stays in place.
+        batch = rows.select(F.col("serial_key").alias("_batch_key"))
+        seen = prior_serials.select(F.col("serial_key").alias("_seen_key"))
+        seen = seen.join(batch, seen["_seen_key"].eqNullSafe(batch["_batch_key"]), "left_semi").distinct()
         keyed = keyed.join(seen, keyed["serial_key"].eqNullSafe(seen["_seen_key"]), "left_anti")
     firsts = keyed.select("raw_id", F.lit(True).alias("_first"))
     flagged = rows.join(firsts, "raw_id", "left")
@@ -268,7 +271,8 @@ def gate_rows(rows: DataFrame, prior_serials: DataFrame | None = None,
     candidates = flagged.where(F.size("_other_rules") == 0).select("raw_id", "source_row_number")
     srn_firsts = candidates.groupBy("source_row_number").agg(F.min("raw_id").alias("raw_id"))
     if prior_source_rows is not None:
-        taken = prior_source_rows.select("source_row_number").distinct()
+        batch = rows.select("source_row_number")
+        taken = prior_source_rows.select("source_row_number").join(batch, "source_row_number", "left_semi").distinct()
         srn_firsts = srn_firsts.join(taken, "source_row_number", "left_anti")
     srn_winners = srn_firsts.select("raw_id", F.lit(True).alias("_srn_first"))
     gated = flagged.join(srn_winners, "raw_id", "left")
