@@ -214,7 +214,9 @@ def near_duplicate_lines(docs: DataFrame, least: float = SIMILARITY, cell_lines:
     lines = saved(_keyed_lines(docs), "lines")
     distinct = lines.groupBy("key").agg(F.min(F.struct("doc_id", *ROW, "line")).alias("first"))
 
-    banded = saved(_banded_lines(docs), "line-band-keys").distinct()  # written: hashing costs far more than reading
+    banded = saved(_banded_lines(docs), "line-band-keys")  # written: hashing costs far more than reading
+    # Dealt out once, for the groups and for the join, which asks for bands that are not null: so must both.
+    banded = banded.where("band is not null").repartition("band").distinct()
     bands = banded.groupBy("band").agg(F.count("*").alias("size"), F.min("key").alias("hub"),
                                        F.bit_xor(F.xxhash64("key")).alias("members")).where("size > 1")
     # Similar lines meet in several bands; of bands with the same lines one is enough.
