@@ -47,6 +47,19 @@ def test_class_model_beats_single_words_on_new_texts(spark):
     assert sum(r.score for r in found) > sum(r.base_score for r in found)
 
 
+def test_rare_words_get_classes_by_their_neighbours(spark):
+    # made-up sentences: rare words of one shape, half of them used like "cat" and half like "run"
+    rows = [(n, "a big {} is here".format("cat" if n % 4 < 2 else f"n{n:03}") if n % 2 else
+             "we can {} it now".format("run" if n % 4 < 2 else f"v{n:03}")) for n in range(200)]
+    train = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "we can n003 it now"), (2, "a big n003 is here"), (3, "we can v002 it now"),
+                                  (4, "a big v002 is here")], "doc_id long, text string")
+    runs = [{r.doc_id: r.score for r in class_lm.score(docs, train, clustered_words=10, clusters=10, held_words=held).collect()}
+            for held in (100_000, 10)]
+    assert runs[0] == pytest.approx(runs[1])
+    assert runs[0][2] > runs[0][1] + 1 and runs[0][3] > runs[0][4] + 1
+
+
 def test_tokens_match_the_library_and_decode_to_the_text(spark):
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     texts = ["Hello  world ", " x", "", None, "日本 😀\n\ttab", "<s> </s>", "a" * 5000, "one two one two", "é É"]
