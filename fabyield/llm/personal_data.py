@@ -20,6 +20,7 @@ KINDS = ["email", "ip", "card", "phone", "identifier"]
 IDENTIFIER = KINDS.index("identifier")
 
 _SPANS = "array<struct<start: int, kind: int, end: int>>"
+_SEEDS = "array<struct<start: int, kind: int, end: int, token: string, before: string, after: string>>"
 _MENTIONS = "array<struct<start: int, end: int, token: string, before: string, after: string>>"
 
 # Possessive quantifiers and the conditions on what stands before keep long runs from being scanned again and again.
@@ -85,14 +86,23 @@ def _placed(matches: Column, entry: Callable[[Column, Column, Column], Column],
     return F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")), add, lambda s: s["found"])
 
 
-def _format_spans(text: Column, kind: int) -> Column:
+def _context(match: Column) -> list[Column]:
+    """The words before and after the word or words that a match is in."""
+    before = F.regexp_extract(F.right(match["gap"], F.lit(80)), r"(\S+)\s+\S*$", 1)
+    after = F.regexp_extract(F.left(match["after"], F.lit(80)), r"^\S*\s+(\S+)", 1)
+    return [F.lower(before).alias("before"), F.lower(after).alias("after")]
+
+
+def _seeds(text: Column, kind: int) -> Column:
+    """Every span of one format, with its whole text as the token and the words around it."""
     sign, pattern = _FORMATS[kind]
 
     def span(match: Column, start: Column, end: Column) -> Column:
-        return F.when(_valid(kind, match["match"]), F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end")))
+        return F.when(_valid(kind, match["match"]), F.struct(
+            start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.lower(match["match"]).alias("token"), *_context(match)))
 
     possible = text.contains(sign) if sign else text.rlike("[0-9]")
-    return F.when(possible, _placed(_matches(text, pattern), span, _SPANS)).otherwise(F.array().cast(_SPANS))
+    return F.when(possible, _placed(_matches(text, pattern), span, _SEEDS)).otherwise(F.array().cast(_SEEDS))
 
 
 def _mentions(text: Column) -> Column:
@@ -100,10 +110,8 @@ def _mentions(text: Column) -> Column:
     def mention(match: Column, start: Column, end: Column) -> Column:
         begin = start + F.char_length(F.regexp_extract(match["match"], "^[^A-Za-z0-9]*", 0))
         token = F.regexp_replace(match["match"], "^[^A-Za-z0-9]+|[^A-Za-z0-9]+$", "")
-        before = F.regexp_extract(F.right(match["gap"], F.lit(80)), r"(\S+)\s*$", 1)
-        after = F.regexp_extract(F.left(match["after"], F.lit(80)), r"^\s*(\S+)", 1)
         return F.struct(begin.alias("start"), (begin + F.char_length(token)).alias("end"), F.lower(token).alias("token"),
-                        F.lower(before).alias("before"), F.lower(after).alias("after"))
+                        *_context(match))
 
     found = _placed(_matches(text, _TOKEN), mention, _MENTIONS)
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array().cast(_MENTIONS))
@@ -137,20 +145,24 @@ def personal_data(docs: DataFrame) -> DataFrame:
     Null texts have none. Other columns of docs are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    formats = F.array_sort(F.flatten(F.array(*[_format_spans(text, kind) for kind in range(IDENTIFIER)])))
-    rows = located(docs, F.col("doc_id"), formats.alias("formats"), _mentions(text).alias("mentions"))
-    rows = saved(rows, "personal-data")
+    seeds = F.array_sort(F.flatten(F.array(*[_seeds(text, kind) for kind in range(IDENTIFIER)])))
+    rows = saved(located(docs, F.col("doc_id"), seeds.alias("seeds"), _mentions(text).alias("mentions")), "personal-data")
+    formats = F.transform("seeds", lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))
+    rows = rows.withColumn("formats", formats)
 
-    mentions = rows.select(*ROW, "formats", F.inline("mentions"))
+    columns = [*ROW, "start", "end", "token", "before", "after"]
+    others = rows.select(*ROW, "formats", F.inline("mentions"))
     known = F.exists("formats", lambda f: (f["start"] < F.col("end")) & (f["end"] > F.col("start")))
     digits = F.char_length(F.regexp_replace("token", "[^0-9]", ""))
     likely = (F.char_length("token") >= LEAST_LENGTH) & (digits >= LEAST_DIGITS)
-    mentions = saved(mentions.withColumn("known", known).where(F.col("known") | likely).drop("formats"), "identifiers")
+    others = others.where(likely & ~known).select(*columns, F.lit(False).alias("known"))
+    seeds = rows.select(*ROW, F.inline("seeds")).select(*columns, F.lit(True).alias("known"))
+    mentions = saved(seeds.union(others), "identifiers")
     found = mentions.where("not known").join(_confident(mentions), "token", "left_semi")
     span = F.struct("start", F.lit(IDENTIFIER).alias("kind"), "end")
     found = found.groupBy(*ROW).agg(F.collect_list(span).alias("identifiers"))
     spans = F.array_sort(F.concat("formats", F.coalesce("identifiers", F.array().cast(_SPANS))))
-    return rows.drop("mentions").join(found, ROW, "left").select("doc_id", *ROW, "formats", spans.alias("spans"))
+    return rows.drop("mentions", "seeds").join(found, ROW, "left").select("doc_id", *ROW, "formats", spans.alias("spans"))
 
 
 def count(spans: str, kind: str) -> Column:

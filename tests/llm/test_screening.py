@@ -44,6 +44,14 @@ def test_personal_data_by_format_and_context(spark):
     assert spans(4) == spans(5 - 1) == [] and not found[5].spans and not found[6].spans
 
 
+def test_numbers_with_spaces_teach_the_words_around_them(spark):
+    # phone numbers made up for the test
+    texts = ["phone: 521-555-2373 office"] + [f"phone: +1 (521) 555-01{n} office" for n in range(10, 30)]
+    found = {r.doc_id: r.spans for r in personal_data.personal_data(documents(spark, texts)).collect()}
+    assert [(personal_data.KINDS[s.kind], texts[0][s.start:s.end]) for s in found[0]] == [("identifier", "521-555-2373")]
+    assert all([personal_data.KINDS[s.kind] for s in found[n]] == ["phone"] for n in range(1, 21))
+
+
 def test_preference_examples(spark):
     # conversations made up for the test
     rows = [(1, s, n, r, t) for s, last in (("chosen", "Yes."), ("rejected", "No.")) for n, r, t in
