@@ -28,6 +28,23 @@ def test_license_notices(spark):
     assert found == {(0, "MIT", 1), (0, "LicenseRef-All-Rights-Reserved", 6), (3, "GPL-3.0-only", 0)}
 
 
+def test_license_versions_and_variants_are_told_apart(spark):
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "LGPL-2.1-or-later": gnu.format("library", "Lesser General Public License", "2.1"),
+        "AGPL-3.0-or-later": gnu.format("program", "Affero General Public License", "3"),
+        "GPL-2.0-or-later": gnu.format("program", "General Public License", "2"),
+        "GPL-3.0-or-later": gnu.format("program", "General Public License", "3"),
+        "GPL-2.0-only": "// SPDX-License-Identifier: GPL-2.0-only",
+        "BSD-2-Clause": "SPDX-License-Identifier: BSD-2-Clause",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby "
+               "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    }
+    found = licenses.license_notices(documents(spark, [f"Notice. {t} Thanks." for t in texts.values()])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_personal_data_by_format_and_context(spark):
     known = [f"user login 10.0.0.{n} today" for n in range(20)]  # addresses and the account number are made up
     texts = ["é mail a.b@c.de, a@b, x@y.z%d@e.f", "call +1 (555) 010-9999 or 4111 1111 1111 1111", "300.1.1.1 1.2.3.4.5",
