@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fabyield.llm.rows import stored
+
 UNDETERMINED = "und"
 #: N-grams in a profile, and about how many texts of each language a profile is learned from.
 PROFILE_GRAMS = 400
@@ -53,15 +55,17 @@ def ranked_grams(text: str | None, most: int = PROFILE_GRAMS) -> tuple[np.ndarra
 
 
 def learn_profiles(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """The profile of every language in docs (text, lang), its n-grams from most to least frequent.
+    """The profile of every language in docs (doc_id, text, lang), its n-grams from most to least frequent.
 
-    Learned from about texts_per_language texts of each language, chosen by a
-    hash of the text, or from all if there are fewer. Rows without a text or a
-    lang teach nothing.
+    Learned from about texts_per_language texts of each language, or from all if
+    there are fewer. They are chosen by a hash of id, text and position in the
+    file, so that copies of a text are chosen one by one. Rows without a text or
+    a lang teach nothing.
     """
-    docs = docs.select("text", "lang").where("text is not null and lang is not null")
+    place = F.xxhash64("doc_id", "text", "_metadata.row_index").alias("place")
+    docs = stored(docs).select("text", "lang", place).where("text is not null and lang is not null")
     share = docs.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
-    part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
+    part = F.pmod("place", F.lit(1_000_000)) / 1_000_000
     # One row per language, as many as there are profiles, which every task holds anyway.
     chosen = docs.join(F.broadcast(share), "lang").where(part < F.col("share")).select("text", "lang")
 

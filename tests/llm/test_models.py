@@ -31,6 +31,13 @@ def test_languages_of_new_texts(spark):
     assert language_id.predictor({})("text") == ("und", 0.0)
 
 
+def test_languages_made_of_copies_are_learned(spark):
+    # made-up languages of one text each
+    rows = [(n, f"text {lang * 3}", lang) for lang in "abcdefghijkl" for n in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(language_id.learn_profiles(docs, texts_per_language=100)) == list("abcdefghijkl")
+
+
 @pytest.mark.parametrize("held_words", [100_000, 3])
 def test_language_model_counts_and_scores(spark, held_words):
     train = spark.createDataFrame([(1, "a b A"), (2, "b\tc "), (3, None)], "doc_id long, text string")
