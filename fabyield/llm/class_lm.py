@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fabyield.llm.rows import ROW, located, saved
+from fabyield.llm.rows import ROW, located, saved, slices
 
 #: Words that form the clusters, clusters, and most rounds of exchanges.
 CLUSTERED_WORDS = 2_000
@@ -31,6 +31,9 @@ ROUNDS = 8
 #: Words whose counts and classes every task holds; those of all others are joined.
 HELD_WORDS = 100_000
 
+#: Words that a task works on at once where it gets them as lists.
+LISTED_WORDS = 500_000
+
 #: Shape classes of words without a cluster, the class of the end, and the mark of a word that a task does not hold.
 SHAPES = 6
 END_CLASS = 0
@@ -74,7 +77,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """(word, shape, n): the key, shape class and count of every distinct token of docs, the end included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, numbers, _ = tokens(batch.column("text"))
             n = np.bincount(numbers, minlength=len(words))
             yield pa.RecordBatch.from_pydict({"word": _keys(words), "shape": [_shape(w) for w in words], "n": n})
@@ -114,7 +117,7 @@ def _neighbours(docs: DataFrame, held: Held) -> DataFrame:
     units = len(held.keys) + FIRST_CLUSTER
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, numbers, _ = tokens(batch.column("text"))
             at, known = held.find(_keys(words))
             unit = np.where(known, at + FIRST_CLUSTER, [_shape(w) for w in words])[numbers]
@@ -196,7 +199,7 @@ def classify(docs: DataFrame, clustered: Held, classes: np.ndarray, table: np.nd
     fits = np.concatenate([before, after], axis=1)[FIRST_CLUSTER:].T
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words, numbers, _ = tokens(batch.column("text"))
             keys, shapes = _keys(words), np.array([_shape(w) for w in words])
             at, known = clustered.find(keys)
@@ -249,7 +252,7 @@ def _class_pairs(docs: DataFrame, vocabulary: DataFrame, held: Held, size: int)
     """How often each class follows each class in docs, over all words."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The open words, and the counts of pairs of held ones as rows without a word."""
-        for batch in batches:
+        for batch in slices(batches):
             names, numbers, sizes = tokens(batch.column("text"))
             states, before, after = _states(names, numbers, held)
             pairs, n = np.unique((before * size + states)[(before != OPEN) & (states != OPEN)], return_counts=True)
@@ -262,7 +265,7 @@ def _class_pairs(docs: DataFrame, vocabulary: DataFrame, held: Held, size: int)
                                               "before": before[place], "after": after[place], "n": np.ones(len(place), np.int64)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, LISTED_WORDS, "words"):
             state, before, after, _ = _in_order(batch.column("words"))
             pairs = np.r_[before * size + state, (state * size + after)[after != OPEN]]
             pairs, n = np.unique(pairs, return_counts=True)
@@ -339,7 +342,7 @@ def score(docs: DataFrame, train: DataFrame, clustered_words: int = CLUSTERED_WO
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The share of each score that a task can tell by itself, and the words that it does not hold."""
-        for batch in batches:
+        for batch in slices(batches):
             names, numbers, sizes = tokens(batch.column("text"))
             keys, shapes = _keys(names), np.array([_shape(w) for w in names])
             at, known = held.find(keys)
@@ -363,7 +366,7 @@ def score(docs: DataFrame, train: DataFrame, clustered_words: int = CLUSTERED_WO
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The share of each score that the other words add."""
-        for batch in batches:
+        for batch in slices(batches, LISTED_WORDS, "words"):
             lists = batch.column("words")
             state, before, after, seen = _in_order(lists)
             steps = emitted(seen, state) + follow[before, state] + np.where(after != OPEN, follow[state, after], 0)

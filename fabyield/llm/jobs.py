@@ -7,9 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield.llm import class_lm, decontaminate, exact_dedup, language_id, licenses, line_dedup
+from fabyield.llm import class_lm, decontaminate, exact_dedup, inner_product_search, language_id, licenses, line_dedup
 from fabyield.llm import personal_data as pii
-from fabyield.llm import sentencepiece_codec, simhash_dedup
+from fabyield.llm import phrases, sentencepiece_codec, simhash_dedup
 from fabyield.llm.rows import ROW
 
 
@@ -78,3 +78,16 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     counts = [pii.count("formats", kind).alias(f"n_{kind}") for kind in pii.KINDS[:pii.IDENTIFIER]]
     return found.select("doc_id", *counts, F.sha2(pii.listed("formats"), 256).alias("base_sha256"),
                         pii.listed("spans").alias("spans"))
+
+
+def highest_inner_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 embeddings with the highest inner product for every hundredth one, in steps of 1/1024 a component."""
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < float("inf"))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)))
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", steps.alias("vector"))
+    return inner_product_search.highest_products(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest phrases of each language in the documents, to find terms and boilerplate."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,13 +32,23 @@ def _places() -> list[Column]:
     return [F.col("_metadata.file_path").alias(ROW[0]), F.col("_metadata.row_index").alias(ROW[1])]
 
 
-def stored(docs: DataFrame) -> DataFrame:
-    """docs if its rows come straight from files, else docs written once and read back."""
+def _from_files(docs: DataFrame) -> bool:
+    """Whether docs is a table in files with no more than filters and projections on it, so that no place occurs twice."""
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias", "View"):
+        plan = plan.children().head()
+    if plan.children().size():
+        return False
     try:
         docs.select(*_places())
-        return docs
+        return True
     except AnalysisException:
-        return saved(docs, "rows")
+        return False
+
+
+def stored(docs: DataFrame) -> DataFrame:
+    """docs if its rows come straight from files, else docs written once and read back."""
+    return docs if _from_files(docs) else saved(docs, "rows")
 
 
 def located(docs: DataFrame, *columns: Column) -> DataFrame:
@@ -53,6 +67,19 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return located(docs, whole).join(dropped.select(*ROW), ROW, "left_anti").select("whole.*")
 
 
+def slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 22, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in runs that hold at most `most` bytes of text (or list entries) each; a longer row comes alone."""
+    for batch in batches:
+        values = batch.column(column)
+        sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(), dtype=np.int64)
+        at = 0
+        while at < len(batch):
+            to = max(at + 1, np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right"))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def ascii_lower(text: Column) -> Column:
     """text with A-Z lower-cased and every other character as it is; null becomes empty."""
     text = F.coalesce(text, F.lit(""))

@@ -11,27 +11,27 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
+from operator import eq
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from fabyield.llm.rows import ROW, located
+from fabyield.llm.rows import ROW, located, slices
 
 SPACE = "▁"
 #: Values of the model format: kinds of pieces, and model types.
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
-#: Texts encoded in one call to the library, which spreads them over the cores that the task may use.
-TEXTS_AT_ONCE = 256
-#: Distinct words whose tokens a task remembers before it starts over.
-WORDS_REMEMBERED = 500_000
-#: Of each such call, the texts whose tokens are compared with those of the sentencepiece library.
-TEXTS_COMPARED = 4
+#: Bytes of text encoded in one call to the library, which spreads it over the cores that the task may use.
+BYTES_AT_ONCE = 1 << 22
+#: Distinct words after which a task forgets all and starts over.
+WORDS_REMEMBERED = 400_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -109,7 +109,8 @@ class Encoder:
     """Encodes texts with one tokenizer, and each distinct word only once while it is remembered.
 
     Where no piece reaches across the start of a word, a text's tokens are those
-    of its words one after the other.
+    of its words one after the other. All tokens are compared with those of the
+    sentencepiece library, whose tokens count where they differ.
     """
 
     def __init__(self, model: bytes):
@@ -118,33 +119,53 @@ class Encoder:
         plain = len(self.tokenizer.normalizer) == 2  # the marker before the text and for every space, nothing else
         self.by_word = plain and self.tokenizer.pre_tokenizer is not None
         self.pieces = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
-        self.words: dict[str, list[int]] = {}
-        self.altered: set[str] = set()
+        self.words: dict[str, int] = {}
+        self.held = self._whole([])
 
-    def _batch(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
-        """Token ids of whole texts, and whether decoding gives each back."""
+    def _rows(self, words: list[str]) -> np.ndarray:
+        """Where held has each of the words; those that it lacks are encoded first."""
+        if len(self.words) > WORDS_REMEMBERED:
+            self.words, self.held = {}, self._whole([])
+        new = [w for w in words if w not in self.words]
+        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new)), strict=True))
+        ids, *told = self._whole(new)
+        self.held = pa.concat_arrays([self.held[0], ids]), *(np.r_[a, b] for a, b in zip(self.held[1:], told, strict=True))
+        return np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+
+    def _whole(self, texts: list[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """Token ids of texts as they are, whether decoding gives each back, and whether the library agreed."""
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        spelt = ["".join(map(self.pieces.__getitem__, i)) == SPACE + t for i, t in zip(ids, texts, strict=True)]
+        library = self.library.encode(texts)
+        parity = np.fromiter(map(eq, ids, library), bool, len(texts))
+        spelt = np.fromiter(("".join(map(self.pieces.__getitem__, i)) == SPACE + t for i, t in zip(library, texts, strict=True)),
+                            bool, len(texts))
         rest = [n for n, same in enumerate(spelt) if not same or SPACE in texts[n]]
-        for n, text in zip(rest, self.tokenizer.decode_batch([ids[n] for n in rest], False), strict=True):
+        for n, text in zip(rest, self.tokenizer.decode_batch([library[n] for n in rest], False), strict=True):
             spelt[n] = text == texts[n]
-        return ids, spelt
+        return pa.array(library, pa.list_(pa.int32())), spelt, parity
 
-    def __call__(self, texts: list[str]) -> tuple[list[list[int]], list[bool]]:
+    def __call__(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        """Token ids, and two Booleans for each text: decoding gives it back; the library agreed."""
         if not self.by_word:
-            return self._batch(texts)
-        if len(self.words) > WORDS_REMEMBERED:
-            self.words, self.altered = {}, set()
-        split = [None if SPACE in t or "" in (words := t.split(" ")) else words for t in texts]
-        new = list({w for words in split if words for w in words if w not in self.words})
-        ids, same = self._batch(new)
-        self.words.update(zip(new, ids, strict=True))
-        self.altered.update(w for w, s in zip(new, same, strict=True) if not s)
-        rest = iter(zip(*self._batch([t for t, words in zip(texts, split, strict=True) if words is None]), strict=True))
-        found = [next(rest) if words is None else
-                 (list(chain.from_iterable(map(self.words.__getitem__, words))), self.altered.isdisjoint(words))
-                 for words in split]
-        return [i for i, _ in found], [s for _, s in found]
+            return self._whole(texts.to_pylist())
+        odd = pc.match_substring_regex(texts, f"{SPACE}|^ |  | $|^$").to_numpy(zero_copy_only=False)
+        split = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        words = split.flatten().dictionary_encode()
+        word = self._rows(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        ids, *told = self.held
+        sizes = pc.list_value_length(split).to_numpy()
+        first, length = ids.offsets.to_numpy()[:-1], pc.list_value_length(ids).to_numpy()
+        times = length[word]
+        ends = np.r_[0, np.cumsum(times)]
+        tokens = ids.values.to_numpy()[np.repeat(first[word] - ends[:-1], times) + np.arange(ends[-1])]
+        joined = pa.ListArray.from_arrays(ends[np.r_[0, np.cumsum(sizes)]].astype(np.int32), pa.array(tokens))
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        told = [np.bincount(text, ~x[word], len(sizes)) == 0 for x in told]
+
+        more, *more_told = self._whole(texts.filter(pa.array(odd)).to_pylist())
+        order = np.argsort(np.r_[np.flatnonzero(~odd), np.flatnonzero(odd)])
+        whole = pa.concat_arrays([joined, more]).take(pa.array(order))
+        return whole, *(np.r_[x, y][order] for x, y in zip(told, more_told, strict=True))
 
 
 @cache
@@ -153,13 +174,13 @@ def _loaded(name: str) -> Encoder:
         return Encoder(file.read())
 
 
-def encode(docs: DataFrame, model_file: str, texts_compared: int = TEXTS_COMPARED) -> DataFrame:
-    """doc_id, ROW, token_ids, n_tokens and restored of every row of docs.
+def encode(docs: DataFrame, model_file: str) -> DataFrame:
+    """doc_id, ROW, token_ids, n_tokens, restored and parity of every row of docs.
 
     restored tells whether decoding gives the text back (a model that
-    normalises or has no byte fallback may change it). A null or empty text has
-    no tokens. Some texts of every call are also encoded by the sentencepiece
-    library, and the job fails if any token differs. Other columns are ignored.
+    normalises or has no byte fallback may change it). token_ids are always those
+    of the sentencepiece library; parity tells whether the rebuilt tokenizer gave
+    the same. A null or empty text has no tokens. Other columns are ignored.
     """
     docs.sparkSession.sparkContext.addFile(model_file)
     name = os.path.basename(model_file)
@@ -167,23 +188,17 @@ def encode(docs: DataFrame, model_file: str, texts_compared: int = TEXTS_COMPARE
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
         encoder = _loaded(name)
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                ids, restored = encoder(texts)
-                for text, own in zip(texts[:texts_compared], ids, strict=False):
-                    if own != encoder.library.encode(text):
-                        raise ValueError(f"tokens differ from those of the sentencepiece library for {text[:200]!r}")
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("doc_id", *ROW)), pa.array(ids, pa.list_(pa.int32())),
-                     pa.array([len(i) for i in ids]), pa.array(restored)],
-                    ["doc_id", *ROW, "token_ids", "n_tokens", "restored"])
+        for part in slices(batches, BYTES_AT_ONCE):
+            ids, restored, parity = encoder(pc.fill_null(part.column("text"), ""))
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("doc_id", *ROW)), ids, pc.list_value_length(ids).cast(pa.int64()),
+                 pa.array(restored), pa.array(parity)],
+                ["doc_id", *ROW, "token_ids", "n_tokens", "restored", "parity"])
 
     texts = located(docs, F.col("doc_id"), F.col("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(run, f"doc_id {kind}, row_file string, row_number long, token_ids array<int>, "
-                                 "n_tokens long, restored boolean")
+                                 "n_tokens long, restored boolean, parity boolean")
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
