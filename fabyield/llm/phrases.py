@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from fabyield.llm.rows import saved, slices
 
 #: Bytes of text in a slice.
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 #: Bits of the sets of frequent hashes, as a power of two.
 SET_BITS = 27
 #: Candidates in a trie at most, on average.
@@ -38,7 +38,7 @@ DENSE = 24
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 UNKNOWN_LANGUAGE = "und"
-CODED = "lang string, words array<string>, keys binary, numbers binary"
+CODED = "lang string, n_words long, words array<string>, keys binary, numbers binary"
 
 
 def _code(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -61,8 +61,9 @@ def code_texts(docs: DataFrame) -> DataFrame:
             for lang in pc.unique(part.column("lang")):
                 words, numbers = _code(part.filter(pc.equal(part.column("lang"), lang)).column("text"))
                 keys = np.fromiter(map(xxhash.xxh64_intdigest, words.to_pylist()), np.uint64, len(words))
-                yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "words": pa.ListArray.from_arrays([0, len(words)], words), "keys": [keys.tobytes()],
-                                                  "numbers": [numbers.tobytes()]})
+                yield pa.RecordBatch.from_pydict({"lang": [lang.as_py()], "n_words": [np.count_nonzero(numbers >= 0)],
+                                                  "words": pa.ListArray.from_arrays([0, len(words)], words),
+                                                  "keys": [keys.tobytes()], "numbers": [numbers.tobytes()]})
 
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(code, CODED)
@@ -84,19 +85,6 @@ class Slice:
                             np.frombuffer(numbers.as_py(), np.int32))
 
 
-def count_words(coded: DataFrame) -> DataFrame:
-    """(lang, phrase, key, n) of every word."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in Slice.each(batches):
-            n = np.bincount(part.numbers[part.numbers >= 0], minlength=len(part.words))
-            yield pa.RecordBatch.from_pydict({"lang": pa.repeat(part.lang, len(n)), "phrase": part.words,
-                                              "key": _word_keys(part).view(np.int64), "n": n})
-
-    return coded.mapInArrow(count, "lang string, phrase string, key long, n long").groupBy("lang", "phrase", "key").agg(
-        F.sum("n").alias("n"))
-
-
 def _word_keys(part: Slice) -> np.ndarray:
     return (part.keys ^ np.uint64(xxhash.xxh64_intdigest(part.lang))) * MIX
 
@@ -147,12 +135,12 @@ def _joined(part: Slice, at: np.ndarray, length: int) -> pa.Array:
 
 
 def _list_phrases(coded: DataFrame, frequent: list[Broadcast]) -> DataFrame:
-    """(lang, phrase) of the phrases of two and more words whose keys are frequent."""
+    """(lang, phrase) of the phrases whose keys are frequent."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in Slice.each(batches):
             bits = [b.value for b in frequent]
-            for length in range(2, len(bits) + 1):
+            for length in range(1, len(bits) + 1):
                 at, keys = _phrases(part, bits, length)
                 inside = _within(bits[length - 1], keys)
                 at = at[inside][np.unique(keys[inside], return_index=True)[1]]
@@ -294,14 +282,13 @@ def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
     return saved(candidates.join(counts, "id").select("lang", "phrase", "n"), "phrases")
 
 
-def frequent_phrases(coded: DataFrame, words: DataFrame, least: int, longest: int) -> DataFrame:
+def frequent_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
     """(lang, phrase, n) of all phrases of 1 to `longest` words that occur at least `least` times."""
-    context, often = coded.sparkSession.sparkContext, F.col("n") >= least
-    frequent = [context.broadcast(_bits(words.where(often)))]
-    for length in range(2, longest + 1):
-        frequent.append(context.broadcast(_bits(_count_keys(coded, frequent, length).where(often))))
-    candidates = words.where(often).select("lang", "phrase").union(_list_phrases(coded, frequent))
-    candidates = saved(candidates.select(F.monotonically_increasing_id().alias("id"), "lang", "phrase"), "candidates")
+    often, frequent = F.col("n") >= least, []
+    for length in range(1, longest + 1):
+        bits = _bits(_count_keys(coded, frequent, length).where(often))
+        frequent.append(coded.sparkSession.sparkContext.broadcast(bits))
+    candidates = saved(_list_phrases(coded, frequent).select(F.monotonically_increasing_id().alias("id"), "lang", "phrase"), "candidates")
     return count_phrases(coded, candidates).where(often)
 
 
@@ -318,8 +305,7 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, most: int =
     Other columns are ignored.
     """
     coded = saved(code_texts(docs), "coded-texts")
-    words = saved(count_words(coded), "phrase-words")
-    phrases = frequent_phrases(coded, words, least, longest)
+    phrases = frequent_phrases(coded, least, longest)
     split = phrases.withColumn("words", F.split("phrase", " ")).where(F.size("words") > 1)
 
     def part(start: str, length: str) -> str:
@@ -343,5 +329,5 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, most: int =
 
     order = Window.partitionBy("lang").orderBy(F.desc("weakest.score"), F.desc("a"), "phrase")
     ranked = alone.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = coded.groupBy("lang").agg(F.sum("n_words").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
