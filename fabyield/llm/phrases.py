@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 from fabyield.llm.rows import saved, slices
 
 #: Bytes of text in a slice.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 3 << 20
 #: Bits of the sets of frequent hashes, as a power of two.
-SET_BITS = 27
+SET_BITS = 26
 #: Candidates in a trie at most, on average.
-TRIE_PHRASES = 500_000
+TRIE_PHRASES = 250_000
 #: Values of one digit of a word's number; digits are the letters of the tries.
 DIGIT = 256
 #: From so many next letters on, a state has a block of the table to itself.
@@ -71,18 +71,21 @@ def code_texts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class Slice:
+    """words and keys are only there if their columns were read."""
+
     lang: str
-    words: pa.Array
-    keys: np.ndarray
     numbers: np.ndarray
+    words: pa.Array | None
+    keys: np.ndarray | None
 
     @staticmethod
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
         for batch in batches:
+            there = batch.schema.names
             for row in range(len(batch)):
-                lang, words, keys, numbers = (batch.column(c)[row] for c in ("lang", "words", "keys", "numbers"))
-                yield Slice(lang.as_py(), words.values, np.frombuffer(keys.as_py(), np.uint64),
-                            np.frombuffer(numbers.as_py(), np.int32))
+                yield Slice(batch.column("lang")[row].as_py(), np.frombuffer(batch.column("numbers")[row].as_buffer(), np.int32),
+                            batch.column("words")[row].values if "words" in there else None,
+                            np.frombuffer(batch.column("keys")[row].as_buffer(), np.uint64) if "keys" in there else None)
 
 
 def _word_keys(part: Slice) -> np.ndarray:
@@ -127,7 +130,7 @@ def _count_keys(coded: DataFrame, frequent: list[Broadcast], length: int) -> Dat
             keys, n = np.unique(_phrases(part, [b.value for b in frequent], length)[1], return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
-    return coded.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return coded.select("lang", "numbers", "keys").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _joined(part: Slice, at: np.ndarray, length: int) -> pa.Array:
@@ -183,7 +186,7 @@ class Trie:
         nodes, above, letter = len(names), [], []
         for word in range(sizes.max(initial=0)):
             long = sizes > word
-            for digit in range(digits):
+            for digit in reversed(range(digits)):
                 code = number[begins[long] + word] >> (8 * digit) & (DIGIT - 1)
                 edges, child = np.unique(node[long] * DIGIT + code, return_inverse=True)
                 above.append(edges // DIGIT)
@@ -206,7 +209,7 @@ class Trie:
         start = len(self.base) - len(self.words) + list(self.words).index(part.lang)
         state = np.full(len(at), start, np.int32)
         while len(at):
-            for digit in range(self.digits):
+            for digit in reversed(range(self.digits)):
                 following = self.base[state] + (numbers[at] >> (8 * digit) & (DIGIT - 1))
                 real = self.owner[following] == state
                 at, state = at[real], following[real]
@@ -274,7 +277,7 @@ def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
                 n += trie.value.count(part)
             yield pa.RecordBatch.from_pydict({"id": trie.value.ids[n > 0], "n": n[n > 0]})
 
-        part = saved(coded.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts")
+        part = saved(coded.select("lang", "numbers", "words").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts")
         trie.unpersist()
         counts = part if counts is None else counts.union(part)
     if counts is None:
