@@ -130,7 +130,8 @@ def _count_keys(coded: DataFrame, frequent: list[Broadcast], length: int) -> Dat
             keys, n = np.unique(_phrases(part, [b.value for b in frequent], length)[1], return_counts=True)
             yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
 
-    return coded.select("lang", "numbers", "keys").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return coded.select("lang", "numbers", "keys").mapInArrow(count, "key long, n long").repartition("key").groupBy(
+        "key").agg(F.sum("n").alias("n"))
 
 
 def _joined(part: Slice, at: np.ndarray, length: int) -> pa.Array:
@@ -141,12 +142,16 @@ def _list_phrases(coded: DataFrame, frequent: list[Broadcast]) -> DataFrame:
     """(lang, phrase) of the phrases whose keys are frequent."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = [b.value for b in frequent]
+        told = [np.empty(0, np.uint64)] * len(bits)
         for part in Slice.each(batches):
-            bits = [b.value for b in frequent]
             for length in range(1, len(bits) + 1):
                 at, keys = _phrases(part, bits, length)
                 inside = _within(bits[length - 1], keys)
-                at = at[inside][np.unique(keys[inside], return_index=True)[1]]
+                keys, first = np.unique(keys[inside], return_index=True)
+                new = ~np.isin(keys, told[length - 1], assume_unique=True)
+                told[length - 1] = np.r_[told[length - 1], keys[new]]
+                at = at[inside][first[new]]
                 yield pa.RecordBatch.from_pydict({"lang": pa.repeat(part.lang, len(at)), "phrase": _joined(part, at, length)})
 
     return coded.mapInArrow(find, "lang string, phrase string").distinct()
