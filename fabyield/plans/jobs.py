@@ -354,6 +354,11 @@ def run_nightly_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.run_nightly_load(spark, source_dir)
 
 
+def strict_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the folder's load only if no row is malformed or breaks a constraint."""
+    return N.strict_load(spark, model_for(spark, source_dir))
+
+
 def register_views(spark: SparkSession, source_dir: str) -> DataFrame:
     return N.register_views(spark, model_for(spark, source_dir))
 

@@ -5,7 +5,8 @@ strings unchanged) and given a dense load-order id `raw_id`: the 1-based
 position in the order export_file ascending (binary string order), then
 file_line. Identical re-delivered rows take consecutive ids in either order.
 
-The ids are computed once and written, so later reads never renumber rows.
+The ids are computed once and stored in the files with the time of the load, so
+any later session reads the same ids.
 The numbering is a range partition plus per-partition offsets (see
 operators.ordering); the physical position of the row in its source file is
 the tiebreaker that keeps even a huge group of identical rows splittable.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from fabyield import schemas
 from fabyield.operators.ordering import attach_ordinal, tag_range_positions
 from fabyield.sources.extracts import read_extract
+from fabyield.sources.workspace import new_run_dir
 
 STAGED_COLUMNS = ("raw_id", "export_file", "file_line", *schemas.EXPORT_TEXT_FIELDS)
 LOAD_ORDER = ("export_file", "file_line")
@@ -31,15 +33,18 @@ def default_partitions(spark: SparkSession) -> int:
 def stage_rows(spark: SparkSession, exports: DataFrame, out_path: str,
                tiebreak: tuple[str, ...] = (), num_partitions: int | None = None,
                start: int = 0, mode: str = "errorifexists") -> DataFrame:
-    """Write `exports` with load-order positions to out_path and return it with raw_id.
+    """Write `exports` with raw_id and loaded_at to out_path and return the staged columns.
 
     Ids run from start + 1; a later batch whose files all sort after the
     earlier ones continues the numbering of the earlier load.
     """
     n = num_partitions or default_partitions(spark)
     tagged = tag_range_positions(exports, [*LOAD_ORDER, *tiebreak], n)
-    tagged.drop(*tiebreak).write.mode(mode).parquet(out_path)
-    return attach_ordinal(spark.read.parquet(out_path), "raw_id", start).select(*STAGED_COLUMNS)
+    ranged = f"{new_run_dir(spark, 'staging')}/ranged"  # the partitions have to be written before their rows are counted
+    tagged.drop(*tiebreak).write.parquet(ranged)
+    numbered = attach_ordinal(spark.read.parquet(ranged), "raw_id", start)
+    numbered.select(*STAGED_COLUMNS, F.current_timestamp().alias("loaded_at")).write.mode(mode).parquet(out_path)
+    return spark.read.parquet(out_path).select(*STAGED_COLUMNS)
 
 
 POSITION_COLUMNS = ("_src_file", "_src_row")
