@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabyield import schemas
+from fabyield.functions.rounding import round_pct
 from fabyield.functions.text import blank_to_null, norm
 from fabyield.operators.conform import DIMENSION_CODES, Dimensions
 
@@ -361,3 +362,20 @@ def diff_tables(a: DataFrame, b: DataFrame, shown: tuple[str, ...] = DIFF_COLUMN
     a_only = a.select(*cols).exceptAll(b.select(*cols)).withColumn("side", F.lit("a_only"))
     b_only = b.select(*cols).exceptAll(a.select(*cols)).withColumn("side", F.lit("b_only"))
     return a_only.unionByName(b_only).select("side", *shown)
+
+
+def rejected_rows(staged: DataFrame, gated: DataFrame) -> DataFrame:
+    """Every rejected row with its original text and the rules it broke, as a file to correct and deliver again."""
+    return staged.join(gated.where(~F.col("accepted")).select("raw_id", "failed_rules"), "raw_id")
+
+
+def reject_reasons_by_station(staged: DataFrame, rejected: DataFrame) -> DataFrame:
+    """How many rows of each exported station code break each rule, and how many break no other."""
+    station = norm("station_code").alias("station_code")
+    sent = staged.groupBy(station).agg(F.count(F.lit(1)).alias("staged_rows"))
+    broken = rejected.select(station, F.explode("failed_rules").alias("failed_rule"), (F.size("failed_rules") == 1).alias("alone"))
+    counts = broken.groupBy("station_code", "failed_rule").agg(
+        F.count(F.lit(1)).alias("rejected_rows"), F.count_if("alone").alias("only_this_rule"))
+    return counts.join(sent, counts["station_code"].eqNullSafe(sent["station_code"])).select(
+        counts["station_code"], "failed_rule", "staged_rows", "rejected_rows", "only_this_rule",
+        round_pct("rejected_rows", "staged_rows").alias("rejected_pct"))

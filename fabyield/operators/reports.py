@@ -17,23 +17,44 @@ from fabyield.functions import measures as M
 from fabyield.functions.dates import month_name, quarter_label
 
 
-def slice_rows(detail: DataFrame, **filters: Iterable[str] | None) -> DataFrame:
-    """Keep rows whose column value is in the given list; a None list means no filter."""
+def slice_rows(detail: DataFrame, **filters: Iterable | None) -> DataFrame:
+    """Keep rows whose column value is in the given list, which may hold None; a None list means no filter."""
     out = detail
     for column, values in filters.items():
         if values is not None:
-            out = out.where(F.col(column).isin(list(values)))
+            values = list(values)
+            known = F.col(column).isin([v for v in values if v is not None])
+            out = out.where(known | F.col(column).isNull() if None in values else known)
     return out
 
 
+def figure(name: str) -> Column:
+    """A report measure, or NAME_count (non-null values) or NAME_sum (exact, as double) of any column NAME."""
+    if name in M.MEASURES:
+        return M.MEASURES[name]().alias(name)
+    column, _, kind = name.rpartition("_")
+    if not column or kind not in ("count", "sum"):
+        raise ValueError(f"{name} is neither a measure nor the count or sum of a column")
+    return (F.count(column) if kind == "count" else F.sum(column).cast("double")).alias(name)
+
+
 def evaluate_measures(detail: DataFrame, by: Sequence[str] = (), measures: Sequence[str] = tuple(M.MEASURES),
-                      **filters: Iterable[str] | None) -> DataFrame:
-    """Any report measures by any detail columns under any slice."""
+                      **filters: Iterable | None) -> DataFrame:
+    """Any figures (see figure) by any detail columns under any slice; one row without grouping columns."""
     sliced = slice_rows(detail, **filters)
-    aggs = [M.MEASURES[m]().alias(m) for m in measures]
+    aggs = [figure(m) for m in measures]
     return sliced.groupBy(*by).agg(*aggs) if by else sliced.agg(*aggs)
 
 
+LINE_STATION_FIGURES = (*M.MEASURES, "test_result_id_count", "cycle_time_seconds_sum", "target_cycle_seconds_sum",
+                        "cycle_variance_seconds_sum", "measurement_value_sum")
+
+
+def line_station_figures(detail: DataFrame) -> DataFrame:
+    """All measures and the plain column totals of every line and station."""
+    return evaluate_measures(detail, ("line_code", "station_code"), LINE_STATION_FIGURES)
+
+
 def product_options(detail: DataFrame) -> DataFrame:
     return detail.select("product_code").distinct()
 

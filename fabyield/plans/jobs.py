@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from fabyield.operators import analytics as A
 from fabyield.operators import cleaning as C
 from fabyield.operators import conform as D
+from fabyield.operators import exported_tests as E
+from fabyield.operators import process as P
 from fabyield.operators import quality as Q
 from fabyield.operators import reports as R
+from fabyield.operators import risk
 from fabyield.operators.detail import derived_columns
-from fabyield.operators.risk import train_failure_risk
 from fabyield.plans import nightly as N
 from fabyield.plans.model import model_for, read_dimension_extracts
 from fabyield.sources.extracts import read_extract
+from fabyield.sources.workspace import new_run_dir
 
 
 def _detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -372,4 +375,65 @@ def write_clustered_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 def failure_risk_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every unit's learned failure probability (model trained on a hash-split 80%)."""
     detail = _detail(spark, source_dir)
-    return train_failure_risk(detail).score_units(detail)
+    return risk.train_failure_risk(detail).score_units(detail)
+
+
+def failure_risk_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return risk.failure_risk_drivers(_detail(spark, source_dir))
+
+
+# --- process control --------------------------------------------------------
+
+def evaluate_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.line_station_figures(_detail(spark, source_dir))
+
+
+def process_capability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.process_capability(_detail(spark, source_dir))
+
+
+def yield_control_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.yield_control_chart(_detail(spark, source_dir))
+
+
+def lot_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = model_for(spark, source_dir)
+    return P.lot_quality(m.detail, m.dims.lots)
+
+
+def yield_by_operator(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.yield_by_operator(_detail(spark, source_dir))
+
+
+def explain_yield_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.explain_yield_change(_detail(spark, source_dir))
+
+
+def slow_cycle_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.slow_cycle_failures(_detail(spark, source_dir))
+
+
+# --- exported rows, retests and late files included ---------------------------
+
+def _exported_tests(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return [read_extract(spark, source_dir, t) for t in ("tester_exports", "test_stations", "failure_modes")]
+
+
+def retest_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.retest_outcomes(*_exported_tests(spark, source_dir))
+
+
+def failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.failure_streaks(*_exported_tests(spark, source_dir), conform_lots(spark, source_dir))
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.late_arrival_profile(read_extract(spark, source_dir, "tester_exports"))
+
+
+def reject_reasons_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the rejected rows for correction to a new folder and count their reasons."""
+    m = model_for(spark, source_dir)
+    path = f"{new_run_dir(spark, 'corrections')}/rejected_rows"
+    Q.rejected_rows(m.staged, m.gated).write.parquet(path)
+    return Q.reject_reasons_by_station(m.staged, spark.read.parquet(path))

@@ -294,6 +294,89 @@ FROM (SELECT CAST(year(test_date) AS INTEGER) AS y, CAST(quarter(test_date) AS I
 GROUP BY ROLLUP (y, q, m, dd)""")
 
 
+LINE_STATION_FIGURES_SQL = _q(f"""SELECT line_code, station_code, {_measures(*_MEASURES)}, count(test_result_id) AS test_result_id_count,
+  CAST(sum(cycle_time_seconds) AS DOUBLE) AS cycle_time_seconds_sum, CAST(sum(target_cycle_seconds) AS DOUBLE) AS target_cycle_seconds_sum,
+  CAST(sum(cycle_variance_seconds) AS DOUBLE) AS cycle_variance_seconds_sum, CAST(sum(measurement_value) AS DOUBLE) AS measurement_value_sum
+FROM detail GROUP BY ALL""")
+
+CAPABILITY_SQL = _q("""SELECT station_code, product_code, lower_spec_limit, upper_spec_limit, measured_units, mean_value, stddev_value,
+  (hi - lo) / (6 * nullif(stddev_value, 0)) AS cp, least(hi - mean_value, mean_value - lo) / (3 * nullif(stddev_value, 0)) AS cpk
+FROM (SELECT station_code, product_code, lower_spec_limit, upper_spec_limit, count(*) AS measured_units,
+        CAST(sum(measurement_value) AS DOUBLE) / count(*) AS mean_value, stddev_samp(CAST(measurement_value AS DOUBLE)) AS stddev_value,
+        CAST(lower_spec_limit AS DOUBLE) AS lo, CAST(upper_spec_limit AS DOUBLE) AS hi
+      FROM detail WHERE measurement_value IS NOT NULL AND lower_spec_limit IS NOT NULL AND upper_spec_limit IS NOT NULL GROUP BY ALL)""")
+
+CONTROL_CHART_SQL = _q("""SELECT station_code, test_date, n AS tested_units, f AS failed_units, f / n AS defect_rate, c AS centre_rate,
+  greatest(0, c - w) AS lower_limit, least(1, c + w) AS upper_limit,
+  CASE WHEN f / n > c + w + 1e-12 THEN 'high' WHEN f / n < c - w - 1e-12 THEN 'low' ELSE 'none' END AS signal
+FROM (SELECT *, 3 * sqrt(c * (1 - c) / n) AS w FROM
+  (SELECT station_code, test_date, count(*) AS n, CAST(sum(fail_count) AS BIGINT) AS f,
+     sum(sum(fail_count)) OVER (PARTITION BY station_code) / sum(count(*)) OVER (PARTITION BY station_code) AS c
+   FROM detail GROUP BY station_code, test_date))""")
+
+LOT_QUALITY_SQL = _q(f""", tops AS (SELECT lot_code, failure_code, row_number() OVER (PARTITION BY lot_code ORDER BY count(*) DESC, failure_code) AS k
+  FROM detail WHERE fail_count = 1 GROUP BY lot_code, failure_code),
+sums AS (SELECT lot_code, count(*) AS n, CAST(sum(fail_count) AS BIGINT) AS f, min(test_date) AS d0, max(test_date) AS d1 FROM detail GROUP BY lot_code)
+SELECT l.lot_code, l.line_code, l.product_code, l.planned_start_date, coalesce(n, 0) AS tested_units, coalesce(f, 0) AS failed_units,
+  {_round_pct('n - f', 'n')} AS yield_pct, d0 AS first_test_date, d1 AS last_test_date, t.failure_code AS top_failure_code
+FROM lots l LEFT JOIN sums s ON s.lot_code = l.lot_code LEFT JOIN tops t ON t.lot_code = l.lot_code AND t.k = 1""")
+
+OPERATOR_YIELD_SQL = _q(f""", o AS (SELECT operator_code, count(*) AS n, CAST(sum(fail_count) AS BIGINT) AS f FROM detail GROUP BY operator_code),
+m AS (SELECT operator_code, failure_code, count(*) AS k FROM detail WHERE fail_count = 1 GROUP BY operator_code, failure_code)
+SELECT o.operator_code, n AS tested_units, f AS failed_units, {_round_pct('n - f', 'n')} AS first_pass_yield_pct, failure_code,
+  coalesce(k, 0) AS failure_count, {_round_pct('coalesce(k, 0)', 'f')} AS failure_pct
+FROM o LEFT JOIN m ON m.operator_code = o.operator_code""")
+
+YIELD_CHANGE_CAUSES_SQL = _q("""
+, u AS (SELECT CAST(date_trunc('week', test_date) AS DATE) AS w, pass_count, unnest([
+    {'g': 'line', 'v': line_code}, {'g': 'station', 'v': station_code}, {'g': 'product', 'v': product_code}, {'g': 'shift', 'v': shift_name}], recursive := true)
+  FROM detail),
+t AS (SELECT w, count(*) / 4 AS n, sum(pass_count) / count(*) AS y, lag(w) OVER (ORDER BY w) AS w0 FROM u GROUP BY w),
+c AS (SELECT w, g, v, count(*) AS n, sum(pass_count) / count(*) AS y FROM u GROUP BY w, g, v),
+k AS (SELECT t.w, t.w0, t.n AS tn, t.y AS ty, b.n AS bn, b.y AS by0, x.g, x.v FROM t JOIN t b ON b.w = t.w0
+  JOIN (SELECT DISTINCT w, g, v FROM c) x ON x.w IN (t.w, t.w0))
+SELECT DISTINCT k.w AS week_start, k.g AS grouping, k.v AS group_value, coalesce(c1.n, 0) AS tested_units,
+  coalesce(round(CAST(100 * c1.n / tn * (c1.y - coalesce(c0.y, by0)) AS DECIMAL(38, 11)), 4), 0)::DOUBLE AS yield_effect_pp,
+  round(CAST(100 * (coalesce(c1.n, 0) / tn - coalesce(c0.n, 0) / bn) * (coalesce(c0.y, by0) - by0) AS DECIMAL(38, 11)), 4)::DOUBLE AS mix_effect_pp,
+  round(CAST(100 * (ty - by0) AS DECIMAL(38, 11)), 4)::DOUBLE AS total_change_pp
+FROM k LEFT JOIN c c1 ON c1.w = k.w AND c1.g = k.g AND c1.v = k.v LEFT JOIN c c0 ON c0.w = k.w0 AND c0.g = k.g AND c0.v = k.v""")
+
+SLOW_CYCLES_SQL = _q(f"""SELECT station_code, slowness, count(*) AS tested_units, CAST(sum(fail_count) AS BIGINT) AS failed_units,
+  sum(fail_count) / count(*) AS defect_rate, {_mean2('sum(cycle_variance_seconds)', 'count(*)')} AS avg_cycle_variance_seconds
+FROM (SELECT *, CAST(1 + 10 * (rank() OVER (PARTITION BY station_code, product_code ORDER BY cycle_time_seconds) - 1)
+        // count(*) OVER (PARTITION BY station_code, product_code) AS INTEGER) AS slowness FROM detail)
+GROUP BY station_code, slowness""")
+
+_TESTS = """, tests AS (SELECT DISTINCT export_file, file_line, nullif(serial_key, '') AS serial, tested_at, outcome, station_r, failure_r, lot_r
+  FROM resolved WHERE tested_at IS NOT NULL AND outcome IS NOT NULL)"""
+
+RETESTS_SQL = _q(f"""{_TESTS},
+r AS (SELECT *, row_number() OVER (PARTITION BY serial ORDER BY tested_at, export_file, file_line) AS k FROM tests WHERE serial IS NOT NULL)
+SELECT a.station_r AS station_code, a.failure_r AS failure_code, count(*) AS retested_units, count(*) FILTER (b.outcome = 'PASS') AS passed_on_retest,
+  {_round_pct("count(*) FILTER (b.outcome = 'PASS')", 'count(*)')} AS retest_pass_pct
+FROM r a JOIN r b ON b.serial = a.serial AND b.k = 2 WHERE a.k = 1 AND a.outcome = 'FAIL' GROUP BY a.station_r, a.failure_r""")
+
+STREAKS_SQL = _q(f"""{_TESTS},
+o AS (SELECT *, count(*) FILTER (outcome = 'PASS') OVER (PARTITION BY station_r ORDER BY tested_at, export_file, file_line) AS k
+  FROM tests WHERE station_r IS NOT NULL)
+SELECT station_r AS station_code, arg_min(export_file, (tested_at, export_file, file_line)) AS export_file,
+  arg_min(file_line, (tested_at, export_file, file_line)) AS file_line, min(tested_at) AS first_failed_at, max(tested_at) AS last_failed_at,
+  count(*) AS failed_tests, count(DISTINCT lot_r) AS lot_count, count(DISTINCT failure_r) AS failure_code_count
+FROM o WHERE outcome = 'FAIL' GROUP BY station_r, k HAVING count(*) >= 3""")
+
+LATE_ROWS_SQL = _q(f""", l AS (SELECT station_key AS station_code, CAST(tested_at AS DATE) AS test_date,
+  TRY_CAST(replace(regexp_extract(export_file, '/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/', 1), '/', '-') AS DATE) - CAST(tested_at AS DATE) AS late FROM typed)
+SELECT station_code, test_date, count(*) AS exported_rows, CASE WHEN test_date IS NOT NULL THEN count(*) FILTER (late > 0) END AS late_rows,
+  CASE WHEN test_date IS NOT NULL THEN {_round_pct('count(*) FILTER (late > 0)', 'count(*)')} END AS late_pct,
+  {_round_ratio('coalesce(sum(late) FILTER (late > 0), 0)', 'count(*) FILTER (late > 0)')} AS avg_days_late,
+  CAST(max(late) FILTER (late > 0) AS INTEGER) AS max_days_late FROM l GROUP BY station_code, test_date""")
+
+REJECT_REASONS_SQL = _q(f""", s AS (SELECT station_key, count(*) AS n FROM gated GROUP BY station_key),
+b AS (SELECT station_key, len(failed_rules) AS k, unnest(failed_rules) AS failed_rule FROM gated WHERE NOT accepted)
+SELECT b.station_key AS station_code, failed_rule, any_value(n) AS staged_rows, count(*) AS rejected_rows, count(*) FILTER (k = 1) AS only_this_rule,
+  {_round_pct('count(*)', 'any_value(n)')} AS rejected_pct
+FROM b JOIN s ON s.station_key IS NOT DISTINCT FROM b.station_key GROUP BY b.station_key, failed_rule""")
+
 # Job name -> reference SQL of its result.
 REFERENCE_SQL = {
     "load_dimensions": DIMENSION_LOAD_SQL,
@@ -347,4 +430,15 @@ REFERENCE_SQL = {
     "failure_mode_counts": FAILURE_MODE_COUNTS_SQL,
     "failure_category_counts": FAILURE_CATEGORY_COUNTS_SQL,
     "failure_hotspots": FAILURE_HOTSPOTS_SQL,
+    "evaluate_measures": LINE_STATION_FIGURES_SQL,
+    "process_capability": CAPABILITY_SQL,
+    "yield_control_chart": CONTROL_CHART_SQL,
+    "lot_quality": LOT_QUALITY_SQL,
+    "yield_by_operator": OPERATOR_YIELD_SQL,
+    "explain_yield_change": YIELD_CHANGE_CAUSES_SQL,
+    "slow_cycle_failures": SLOW_CYCLES_SQL,
+    "retest_outcomes": RETESTS_SQL,
+    "failure_streaks": STREAKS_SQL,
+    "late_arrival_profile": LATE_ROWS_SQL,
+    "reject_reasons_by_station": REJECT_REASONS_SQL,
 }

@@ -14,6 +14,7 @@ def test_held_out_auc_and_scores(spark):
     assert scored.count() == detail.count()
     bounds = scored.agg({"failure_probability": "min"}).first()[0], scored.agg({"failure_probability": "max"}).first()[0]
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
-    drivers = dict(model.risk_drivers())
-    # one coefficient per seen line, shift, product, station and week, plus the day number
-    assert len(drivers) > 10 and "day_number" in drivers
+    names = model.coefficients()
+    levels = {f"{c}_vec_{r[0]}" for c in ("line_code", "shift_name", "product_code", "station_code") for r in detail.select(c).distinct().collect()}
+    assert levels < set(names) and "day_number" in names
+    assert names["station_code_vec_ICT-03"] > names["station_code_vec_ICT-01"]  # its failures rise in the data
