@@ -29,9 +29,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 UNIGRAM, BPE = 1, 2
 #: Bytes of text encoded in one call to the library, which spreads it over the cores that the task may use.
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
 #: Distinct words after which a task forgets all and starts over.
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 150_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
