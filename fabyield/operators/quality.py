@@ -359,9 +359,11 @@ def diff_tables(a: DataFrame, b: DataFrame, shown: tuple[str, ...] = DIFF_COLUMN
     the two loads agree.
     """
     cols = [c for c in a.columns if c in b.columns]
-    a_only = a.select(*cols).exceptAll(b.select(*cols)).withColumn("side", F.lit("a_only"))
-    b_only = b.select(*cols).exceptAll(a.select(*cols)).withColumn("side", F.lit("b_only"))
-    return a_only.unionByName(b_only).select("side", *shown)
+    both = a.select(*cols, F.lit(1).alias("_more_in_a")).union(b.select(*cols, F.lit(-1)))
+    differing = both.groupBy(*cols).agg(F.sum("_more_in_a").alias("_more_in_a")).where("_more_in_a <> 0")
+    side = F.when(F.col("_more_in_a") > 0, "a_only").otherwise("b_only")
+    times = F.array_repeat(side, F.abs("_more_in_a").cast("int"))
+    return differing.select(F.explode(times).alias("side"), *shown)
 
 
 def rejected_rows(staged: DataFrame, gated: DataFrame) -> DataFrame:

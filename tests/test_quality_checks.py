@@ -97,3 +97,12 @@ def test_corrections_hold_the_rejected_text(model):
     assert set(rejected) == {r.raw_id for r in model.quarantine.collect()}
     assert rejected[11].shift_name == "dusk" and rejected[11].failed_rules == ["bad_shift", "unknown_lot"]
     assert Decimal(rejected[7].lower_spec_limit_text) == 2
+
+
+def test_differences_count_repeats(spark):
+    # made-up tables whose columns come in another order
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "z")], "k long, v string")
+    b = spark.createDataFrame([("x", 1), (None, 2), ("y", 3), ("y", 3)], "v string, k long")
+    found = sorted(tuple(r) for r in Q.diff_tables(a, b, ("k", "v")).collect())
+    assert found == [("a_only", 1, "x"), ("a_only", 3, "z"), ("b_only", 3, "y"), ("b_only", 3, "y")]
+    assert Q.diff_tables(a, a, ("k",)).count() == 0
