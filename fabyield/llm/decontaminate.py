@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fabyield.llm.rows import ROW, saved
-from fabyield.llm.windows import shared, target_shingles, windows
+from fabyield.llm.windows import best_places, shared, target_shingles, windows
 
 #: Words in a shingle, and the least similarity of a window and an item.
 SHINGLE = 5
@@ -53,25 +53,28 @@ def _near_blocks(flips: int) -> Column:
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id, ROW, item_id, start, bits and similarity of every window of docs that repeats a benchmark item.
+    """doc_id, ROW, item_id, start, bits and similarity of every place where docs repeat a benchmark item.
 
     start counts the document's words from 0. Similarity is that of the two
     lists of five-word shingles, weighted by how often each occurs, and at least
-    `similarity`. Case and punctuation do not count. Null texts and items of
-    fewer than five words match nothing. Other columns are ignored.
+    `similarity`; of overlapping windows the most similar one is reported. Case
+    and punctuation do not count. Null texts and items of fewer than five words
+    match nothing. Other columns are ignored.
     """
     items = target_shingles(benchmark.select("item_id", "text"), SHINGLE)
-    found = saved(windows(docs, items, SHINGLE).withColumn("blocks", fingerprint("shingles")), "window-simhash")
+    found = windows(docs, items, SHINGLE, similarity).withColumn("blocks", fingerprint("shingles"))
     own = F.transform("blocks", lambda v, n: F.struct(n.alias("block"), v.alias("value")))
     items = saved(items.withColumn("blocks", fingerprint("shingles")), "item-simhash")
+    flips = radius // BLOCKS
     keys = items.select("item_id", F.size("shingles").alias("length"), F.col("shingles").alias("item"),
-                        F.col("blocks").alias("item_blocks"), F.inline(_near_blocks(radius // BLOCKS)))
-    pairs = found.select("*", F.inline(own)).join(keys, ["length", "block", "value"])
-    bits = F.aggregate(F.zip_with("blocks", "item_blocks", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0),
-                       lambda n, x: n + x)
-    pairs = pairs.withColumn("bits", bits).where(F.col("bits") <= radius)
-    pairs = pairs.dropDuplicates([*ROW, "start", "length", "item_id"])
+                        F.col("blocks").alias("item_blocks"), F.inline(_near_blocks(flips)))
+    pairs = saved(found, "window-simhash").select("*", F.inline(own)).join(keys, ["length", "block", "value"])
+    bits = F.zip_with("blocks", "item_blocks", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    # A pair that meets in several blocks counts in the first.
+    first = F.array_position(F.transform(bits, lambda n: n <= flips), True) - 1 == F.col("block")
+    pairs = pairs.where(first).withColumn("bits", F.aggregate(bits, F.lit(0), lambda n, x: n + x)).where(F.col("bits") <= radius)
     both = shared("shingles", "item")
     likeness = both / (F.size("shingles") + F.size("item") - both)
     scored = pairs.withColumn("similarity", likeness).where(F.col("similarity") >= similarity)
-    return scored.select("doc_id", *ROW, "item_id", "start", "bits", "similarity")
+    scored = scored.select("doc_id", *ROW, "item_id", "start", "length", "bits", "similarity")
+    return best_places(scored, ["item_id"], "similarity").drop("length").dropDuplicates([*ROW, "item_id", "start"])

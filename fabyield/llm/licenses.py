@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fabyield.llm.rows import ROW
-from fabyield.llm.windows import shared, target_shingles, windows
+from fabyield.llm.rows import ROW, saved
+from fabyield.llm.windows import best_places, shared, target_shingles, windows
 
 #: Words in a shingle (the shortest notice has three), and the share of a notice that a window must hold.
 SHINGLE = 3
@@ -116,12 +116,14 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, contain
     """
     texts = notices(docs.sparkSession) if templates is None else templates.select("license", "text")
     texts = target_shingles(texts, SHINGLE)
-    keys = texts.select("license", F.col("shingles").alias("notice"), F.explode(_bands("shingles")).alias("band"))
-    found = windows(docs, texts, SHINGLE).select("*", F.explode(_bands("shingles")).alias("band"))
-    pairs = found.join(keys, "band").where(F.col("length") == F.size("notice"))
-    pairs = pairs.dropDuplicates([*ROW, "start", "license", "notice"])
+    keys = texts.select("license", F.col("shingles").alias("notice"), _bands("shingles").alias("notice_bands"))
+    keys = saved(keys, "notice-bands").select("*", F.explode("notice_bands").alias("band"))
+    found = saved(windows(docs, texts, SHINGLE, containment).withColumn("bands", _bands("shingles")), "window-bands")
+    pairs = found.select("*", F.explode("bands").alias("band")).join(keys, "band").where(F.col("length") == F.size("notice"))
+    # A pair that meets in several bands counts in the first.
+    pairs = pairs.where(F.array_intersect("bands", "notice_bands")[0] == F.col("band")).drop("bands", "notice_bands", "band")
     scored = pairs.withColumn("containment", shared("shingles", "notice") / F.size("notice"))
-    scored = scored.where(F.col("containment") >= containment)
+    scored = best_places(scored.where(F.col("containment") >= containment), ["license", "notice"], "containment")
     common = F.array_intersect("shingles", "notice")
     match = F.struct((-shared("shingles", "notice")).alias("rank"), (-F.col("containment")).alias("less"), "length", "start",
                      "license", common.alias("common"))

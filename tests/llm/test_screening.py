@@ -1,6 +1,10 @@
 """Screening operators on passages, notices and personal data made up for the tests."""
 
+import random
 import re
+from collections import Counter
+
+import pytest
 
 from fabyield.llm import decontaminate, licenses, personal_data, preference_chat
 
@@ -21,6 +25,41 @@ def test_benchmark_passages_are_found_wherever_they_stand(spark):
     assert {r.doc_id for r in decontaminate.contaminated(docs, items, similarity=0.6).collect()} == {0, 1, 2, 3}
 
 
+def test_every_similar_window_is_found(spark):
+    """All windows of texts made of shuffled pieces of an item, compared with it one by one."""
+    chance = random.Random(5)
+    item = [f"w{n}" for n in range(100)] + ["w1", "w2", "w3", "w4", "w5", "w6"]
+    texts = [item[23:] + item[:23], ["x"] * 9 + item[50:] + item[:50] + ["y"] * 150, item * 3, item[4:], item[:-4], item[40:]]
+    for _ in range(90):
+        a, b = sorted(chance.sample(range(len(item)), 2))
+        words = item[b:] + item[a:b] + item[:a]
+        words[chance.randrange(len(words))] = chance.choice(["z", words[0]])
+        texts.append(["x"] * chance.randrange(9) + words + ["y"] * chance.randrange(9))
+
+    def shingles(words):
+        return Counter(tuple(words[n:n + 5]) for n in range(len(words) - 4))
+
+    def best(words):
+        target = shingles(item)
+        inside = [words[n:n + len(item)] for n in range(max(1, len(words) - len(item) + 1))]
+        return max(sum((shingles(w) & target).values()) / max(1, sum((shingles(w) | target).values())) for w in inside)
+
+    expected = {n: best(words) for n, words in enumerate(texts)}
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {}
+    for r in decontaminate.contaminated(documents(spark, [" ".join(t) for t in texts]), items).collect():
+        found[r.doc_id] = max(r.similarity, found.get(r.doc_id, 0))
+    similar = {n: s for n, s in expected.items() if s >= 0.8}
+    assert len(similar) > 20 and found == pytest.approx(similar)
+
+
+def test_reordered_notice_keeps_its_license(spark):
+    notice = dict(licenses.NOTICES)["BSD-2-Clause"]
+    first, second = notice.split(" 2. ")
+    found = licenses.license_notices(documents(spark, [f"Terms. {second} {first} End."])).collect()
+    assert [r.license for r in found] == ["BSD-2-Clause"]
+
+
 def test_license_notices(spark):
     docs = documents(spark, ["Text.\nReleased under the MIT License.\nAll rights reserved", "a license to drive", None,
                              "This work is licensed under the GNU General Public License, version 3."])
