@@ -19,9 +19,9 @@ from fabyield.llm.windows import best_places, shared, target_shingles, windows
 #: Words in a shingle, and the least similarity of a window and an item.
 SHINGLE = 5
 SIMILARITY = 0.8
-#: Windows with this similarity differ in 10 of 64 bits on average, and rarely in more than 16.
-RADIUS = 16
-BLOCKS = 6
+#: Windows with this similarity differ in 10 of 64 bits on average, and about one in 10,000 in more than 20.
+RADIUS = 20
+BLOCKS = 7
 
 _EDGES = [64 * b // BLOCKS for b in range(BLOCKS + 1)]
 
