@@ -55,6 +55,24 @@ def line_station_figures(detail: DataFrame) -> DataFrame:
     return evaluate_measures(detail, ("line_code", "station_code"), LINE_STATION_FIGURES)
 
 
+#: Detail columns that reports never show; they keep their names in the extract.
+HIDDEN_COLUMNS = ("serial_number", "test_year", "test_week", "lower_spec_limit", "upper_spec_limit")
+
+
+def _display_name(column: str) -> str:
+    special = {"test_result_id": "Test Result ID", "shift_name": "Shift"}
+    return column if column in HIDDEN_COLUMNS else special.get(column, column.replace("_", " ").title())
+
+
+def reporting_extract(detail: DataFrame) -> DataFrame:
+    """The unit detail as report tools import it: display names, whole numbers as long and decimals as double."""
+    def converted(column: str, kind: str) -> Column:
+        to = "double" if kind.startswith("decimal") else "long" if kind == "int" else kind
+        return F.col(column).cast(to).alias(_display_name(column))
+
+    return detail.select(*[converted(column, kind) for column, kind in detail.dtypes])
+
+
 def product_options(detail: DataFrame) -> DataFrame:
     return detail.select("product_code").distinct()
 

@@ -149,6 +149,10 @@ def detail_with_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.detail_with_calendar(_detail(spark, source_dir))
 
 
+def reporting_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return R.reporting_extract(_detail(spark, source_dir))
+
+
 def date_hierarchy_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.date_hierarchy_rollup(_detail(spark, source_dir))
 

@@ -377,6 +377,18 @@ SELECT b.station_key AS station_code, failed_rule, any_value(n) AS staged_rows,
   {_round_pct('count(*)', 'any_value(n)')} AS rejected_pct
 FROM b JOIN s ON s.station_key IS NOT DISTINCT FROM b.station_key GROUP BY b.station_key, failed_rule""")
 
+REPORTING_EXTRACT_SQL = f"""
+SELECT test_result_id AS "Test Result ID", serial_number, tested_at AS "Tested At", test_date AS "Test Date", test_year, test_week,
+       plant_code AS "Plant Code", plant_name AS "Plant Name", line_code AS "Line Code", line_name AS "Line Name",
+       product_code AS "Product Code", product_name AS "Product Name", product_family AS "Product Family", lot_code AS "Lot Code",
+       station_code AS "Station Code", station_name AS "Station Name", test_type AS "Test Type", shift_name AS "Shift",
+       operator_code AS "Operator Code", outcome AS "Outcome", pass_count AS "Pass Count", fail_count AS "Fail Count",
+       cycle_time_seconds::DOUBLE AS "Cycle Time Seconds", target_cycle_seconds::DOUBLE AS "Target Cycle Seconds",
+       cycle_variance_seconds::DOUBLE AS "Cycle Variance Seconds", measurement_value::DOUBLE AS "Measurement Value",
+       lower_spec_limit::DOUBLE AS lower_spec_limit, upper_spec_limit::DOUBLE AS upper_spec_limit,
+       failure_code AS "Failure Code", failure_category AS "Failure Category", failure_description AS "Failure Description"
+FROM ({UNIT_DETAIL_SQL})"""
+
 # Job name -> reference SQL of its result.
 REFERENCE_SQL = {
     "load_dimensions": DIMENSION_LOAD_SQL,
@@ -397,6 +409,7 @@ REFERENCE_SQL = {
     "keep_first_per_serial": FIRST_PER_SERIAL_SQL,
     "resolve_keys": RESOLVED_KEYS_SQL,
     "unit_detail": UNIT_DETAIL_SQL,
+    "reporting_extract": REPORTING_EXTRACT_SQL,
     "derive_detail_columns": DERIVED_COLUMNS_SQL,
     "calendar_dimension": CALENDAR_SQL,
     "detail_with_calendar": DETAIL_CALENDAR_SQL,

@@ -257,3 +257,9 @@ def test_dimension_jobs_check_only_their_own_tables(spark, tmp_path):
     assert jobs.conform_plants(spark, str(tmp_path)).count() == 5
     with pytest.raises(DimensionError, match="repeated code in production_lots"):
         jobs.conform_lots(spark, str(tmp_path))
+
+
+def test_reporting_extract_types(spark):
+    kinds = dict(jobs.reporting_extract(spark, data_dir("odd")).dtypes)
+    assert len(kinds) == 31 and sum(k == "double" for k in kinds.values()) == 6
+    assert {kinds[c] for c in ("Test Result ID", "Pass Count", "test_week")} == {"bigint"}
