@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ from fabyield.llm.rows import saved, slices
 SLICE_BYTES = 3 << 20
 #: Bits of the sets of frequent hashes, as a power of two.
 SET_BITS = 26
+#: Keys that one task sums at once, at most, on average; and the fewest parts of the keys, as a power of two.
+PART_KEYS, LEAST_PART_BITS = 1 << 22, 8
 #: Candidates in a trie at most, on average.
 TRIE_PHRASES = 250_000
 #: Values of one digit of a word's number; digits are the letters of the tries.
@@ -122,16 +125,34 @@ def _phrases(part: Slice, frequent: list[np.ndarray], length: int) -> tuple[np.n
     return at, keys
 
 
-def _count_keys(coded: DataFrame, frequent: list[Broadcast], length: int) -> DataFrame:
-    """(key, n) of the phrases of this length that have only frequent parts."""
+def _frequent_keys(coded: DataFrame, frequent: list[Broadcast], length: int, least: int, parts: int) -> DataFrame:
+    """The keys of the phrases of this length that have only frequent parts and occur at least `least` times.
+
+    Keys go by their first `parts` bits to the part that sums them, all keys of a slice
+    for one part as one row. Of a key, only those bits and the next 32 count.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in Slice.each(batches):
-            keys, n = np.unique(_phrases(part, [b.value for b in frequent], length)[1], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "n": n})
-
-    return coded.select("lang", "numbers", "keys").mapInArrow(count, "key long, n long").repartition("key").groupBy(
-        "key").agg(F.sum("n").alias("n"))
+            keys, n = np.unique(_phrases(part, [b.value for b in frequent], length)[1] >> np.uint64(32 - parts), return_counts=True)
+            ends = np.searchsorted(keys, np.arange(1, (1 << parts) + 1, dtype=np.uint64) << np.uint64(32))
+            offsets = pa.py_buffer(np.r_[0, 4 * ends].astype(np.int32))
+            columns = [pa.Array.from_buffers(pa.binary(), len(ends), [None, offsets, pa.py_buffer(values.astype(np.uint32))])
+                       for values in (keys & np.uint64(0xFFFFFFFF), n)]
+            full = pa.array(np.diff(ends, prepend=0) > 0)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(ends), dtype=np.int32)), *columns], ["part", "keys", "n"]).filter(full)
+
+    def total(part: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        keys, n = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint32) for c in ("keys", "n"))
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        keys = keys[first][np.add.reduceat(n, first, dtype=np.int64) >= least].astype(np.uint64)
+        keys = (np.uint64(part[0].as_py()) << np.uint64(32) | keys) << np.uint64(32 - parts)
+        return pa.table({"key": keys.view(np.int64)})
+
+    counted = coded.select("lang", "numbers", "keys").mapInArrow(count, "part int, keys binary, n binary")
+    return counted.groupBy("part").applyInArrow(total, "key long")
 
 
 def _joined(part: Slice, at: np.ndarray, length: int) -> pa.Array:
@@ -266,11 +287,15 @@ def _place(above: np.ndarray, letter: np.ndarray, beginnings: int) -> tuple[np.n
 
 
 def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(lang, phrase, n) of the candidates (id, lang, phrase), by tries of a bounded size, one after the other."""
+    """(lang, phrase, n) of the candidates (id, place, lang, phrase), by tries of a bounded size, one after the other.
+
+    Each trie holds a range of places.
+    """
     tries = candidates.count() // TRIE_PHRASES + 1
+    cuts = candidates.agg(F.percentile_approx("place", [k / tries for k in range(1, tries)], 100 * tries)).first()[0] if tries > 1 else []
     counts = None
-    for number in range(tries):
-        rows = candidates.where(F.pmod(F.xxhash64("id"), F.lit(tries)) == number).toArrow().combine_chunks()
+    for above, to in pairwise([-1, *(cuts or []), (1 << 63) - 1]):
+        rows = candidates.where((F.col("place") > above) & (F.col("place") <= to)).toArrow().combine_chunks()
         if not len(rows):
             continue
         ids, langs, phrases = (rows.column(c).chunk(0) for c in ("id", "lang", "phrase"))
@@ -282,7 +307,8 @@ def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
                 n += trie.value.count(part)
             yield pa.RecordBatch.from_pydict({"id": trie.value.ids[n > 0], "n": n[n > 0]})
 
-        part = saved(coded.select("lang", "numbers", "words").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts")
+        read = coded.where(F.col("lang").isin(pc.unique(langs).to_pylist())).select("lang", "numbers", "words")
+        part = saved(read.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts")
         trie.unpersist()
         counts = part if counts is None else counts.union(part)
     if counts is None:
@@ -292,12 +318,16 @@ def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def frequent_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
     """(lang, phrase, n) of all phrases of 1 to `longest` words that occur at least `least` times."""
-    often, frequent = F.col("n") >= least, []
+    words, frequent = coded.agg(F.sum("n_words")).first()[0] or 0, []
+    parts = min(32, max(LEAST_PART_BITS, (words // PART_KEYS).bit_length()))
     for length in range(1, longest + 1):
-        bits = _bits(_count_keys(coded, frequent, length).where(often))
+        bits = _bits(_frequent_keys(coded, frequent, length, least, parts))
         frequent.append(coded.sparkSession.sparkContext.broadcast(bits))
-    candidates = saved(_list_phrases(coded, frequent).select(F.monotonically_increasing_id().alias("id"), "lang", "phrase"), "candidates")
-    return count_phrases(coded, candidates).where(often)
+    # Phrases of one language that begin with the same word lie together, so that a trie leaves most places of a text at once.
+    place = F.expr("""shiftleft(xxhash64(lang) & 127, 56) | shiftleft(xxhash64(lang, substring_index(phrase, ' ', 1)) & 16777215, 32)
+                      | (xxhash64(phrase) & 4294967295)""")
+    listed = _list_phrases(coded, frequent).select(F.monotonically_increasing_id().alias("id"), place.alias("place"), "lang", "phrase")
+    return count_phrases(coded, saved(listed, "candidates")).where(F.col("n") >= least)
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, most: int = 2_000, held_percent: int = 50) -> DataFrame:
