@@ -231,11 +231,13 @@ GAP_GROUPINGS = {
 def yield_gap_to_best(detail: DataFrame) -> DataFrame:
     """Yield per line, station, product and shift with the gap in points to the best group of its kind.
 
-    One scan: the four groupings are grouping sets of one aggregation.
+    One scan: units are added up by all four columns together, and the four
+    groupings are grouping sets of these totals.
     """
     cols = list(GAP_GROUPINGS.values())
-    g = detail.groupingSets([[c] for c in cols], *cols).agg(
-        _tested(), _passed(), F.grouping_id(*cols).alias("_gid")
+    totals = detail.groupBy(*cols).agg(_tested(), _passed())
+    g = totals.groupingSets([[c] for c in cols], *cols).agg(
+        F.sum("tested_units").alias("tested_units"), F.sum("passed_units").alias("passed_units"), F.grouping_id(*cols).alias("_gid")
     )
     kind = None
     value = None
@@ -312,9 +314,17 @@ def station_yield_change_point(detail: DataFrame, min_side: int = 100) -> DataFr
     )
     d = d.withColumn("_ta", F.col("_t") - F.col("_tb")).withColumn("_pa", F.col("_p") - F.col("_pb"))
     cands = d.where((F.col("_tb") >= min_side) & (F.col("_ta") >= min_side))
-    cands = cands.withColumn("_drop9", round_pct_change("_pb", "_tb", "_pa", "_ta", places=9))
-    pick = Window.partitionBy("station_code").orderBy(F.desc("_drop9"), "test_date")
-    best = cands.withColumn("_r", F.row_number().over(pick)).where(F.col("_r") == 1)
+    # The drop is the fraction _pb/_tb - _pa/_ta; fractions are compared by cross-multiplying, so that ties are exact.
+    tb, ta, pb, pa = (F.col(c).cast("decimal(19,0)") for c in ("_tb", "_ta", "_pb", "_pa"))
+    cands = cands.withColumn("_num", pb * ta - pa * tb).withColumn("_den", tb * ta)
+
+    def larger_first(x: Column, y: Column) -> Column:
+        left, right = x["_num"] * y["_den"], y["_num"] * x["_den"]
+        return (F.when(left > right, -1).when(left < right, 1)
+                .when(x["test_date"] < y["test_date"], -1).when(x["test_date"] > y["test_date"], 1).otherwise(0))
+
+    days = F.collect_list(F.struct("test_date", "_tb", "_pb", "_ta", "_pa", "_num", "_den"))
+    best = cands.groupBy("station_code").agg(F.array_sort(days, larger_first)[0].alias("_best")).select("station_code", "_best.*")
     return best.select(
         "station_code",
         F.col("test_date").alias("change_date"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fabyield.functions import measures as M
 from fabyield.functions.dates import month_name, quarter_label
+from fabyield.functions.rounding import ratio
 
 
 def slice_rows(detail: DataFrame, **filters: Iterable | None) -> DataFrame:
@@ -136,20 +137,26 @@ def failure_hotspots(detail: DataFrame, plants: Iterable[str] | None = None) ->
     )
 
 
-KPI_MEASURES = (
-    "total_tests",
-    "passed_units",
-    "failed_units",
-    "first_pass_yield",
-    "defect_rate",
-    "average_cycle_time",
-    "cycle_target_attainment",
-)
-
-
 def kpi_cube(detail: DataFrame, dims: Sequence[str] = ("plant_code", "product_code", "shift_name")) -> DataFrame:
-    """All report measures for every combination of dims with subtotals (null means all)."""
-    return detail.cube(*dims).agg(*[M.MEASURES[m]().alias(m) for m in KPI_MEASURES])
+    """All report measures for every combination of dims with subtotals (null means all).
+
+    Units are added up once, by all dims together; only these totals take part in the subtotals.
+    """
+    attained = F.when(F.col("cycle_time_seconds") <= F.col("target_cycle_seconds"), 1)
+    totals = detail.groupBy(*dims).agg(
+        M.total_tests().alias("_tests"), M.passed_units().alias("_passed"), M.failed_units().alias("_failed"),
+        F.sum("cycle_time_seconds").alias("_seconds"), F.count("cycle_time_seconds").alias("_timed"), F.sum(attained).alias("_attained"),
+    )
+    tests, passed, failed = F.sum("_tests"), F.sum("_passed"), F.sum("_failed")
+    return totals.cube(*dims).agg(
+        tests.alias("total_tests"),
+        passed.alias("passed_units"),
+        failed.alias("failed_units"),
+        ratio(passed, tests).alias("first_pass_yield"),
+        ratio(failed, tests).alias("defect_rate"),
+        ratio(F.sum("_seconds"), F.sum("_timed")).alias("average_cycle_time"),
+        ratio(F.sum("_attained"), tests).alias("cycle_target_attainment"),
+    )
 
 
 def calendar_parts(d: Column | str) -> dict[str, Column]:
@@ -205,20 +212,24 @@ def detail_with_calendar(detail: DataFrame) -> DataFrame:
 
 
 def date_hierarchy_rollup(detail: DataFrame) -> DataFrame:
-    """Measures at year, quarter, month and day level plus a grand total."""
+    """Measures at year, quarter, month and day level plus a grand total, from the totals of each day."""
     parts = calendar_parts("test_date")
-    with_parts = detail.select(
+    daily = detail.groupBy("test_date").agg(
+        M.total_tests().alias("_tests"), M.passed_units().alias("_passed"), M.failed_units().alias("_failed")
+    )
+    with_parts = daily.select(
         parts["year"].alias("year"),
         parts["quarter_no"].alias("quarter_no"),
         parts["month_no"].alias("month_no"),
         parts["day"].alias("day"),
-        "pass_count",
-        "fail_count",
+        "_tests",
+        "_passed",
+        "_failed",
     )
     g = with_parts.rollup("year", "quarter_no", "month_no", "day").agg(
-        M.total_tests().alias("total_tests"),
-        M.passed_units().alias("passed_units"),
-        M.failed_units().alias("failed_units"),
+        F.sum("_tests").alias("total_tests"),
+        F.sum("_passed").alias("passed_units"),
+        F.sum("_failed").alias("failed_units"),
         F.grouping_id("year", "quarter_no", "month_no", "day").alias("_gid"),
     )
     level = (

@@ -1,9 +1,12 @@
 """Deliveries appended one after the other give what one load of all files gives."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from fabyield.plans.incremental import append_exports
-from fabyield.plans.model import build_model, model_for
+from fabyield.plans.model import DIMENSION_TABLES, build_model, model_for
+from fabyield.plans.recovery import fact_with_recovered, recover_units
+from fabyield.sources.extracts import read_extract
 from fabyield.sources.staging import read_exports
 
 from .conftest import data_dir
@@ -29,3 +32,30 @@ def test_chained_deliveries_equal_a_full_load(spark):
     assert _rows(model.staged) == _rows(whole.staged)
     assert _rows(model.fact) == _rows(whole.fact)
     assert _rows(model.quarantine) == _rows(whole.quarantine)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_units_recovered_when_lots_arrive_equal_a_full_load(spark, tmp_path, name):
+    folder = data_dir(name)
+    exports = read_exports(spark, folder)
+    if name == "odd":  # made up for the test: rows of different lots share their source row numbers
+        exports = exports.withColumn("source_row_number", (F.xxhash64("serial_number") % 50 + 60).cast("string"))
+    for table in DIMENSION_TABLES:
+        rows = read_extract(spark, folder, table)
+        rows = rows.where(F.xxhash64("lot_code") % 2 == 0) if table == "production_lots" else rows
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    first = build_model(spark, str(tmp_path), exports=exports)
+    whole = build_model(spark, folder, exports=exports)
+
+    after = recover_units(spark, first, whole.dims)
+    again = recover_units(spark, after, whole.dims)
+    for model in (after, again):
+        assert _rows(model.fact) == _rows(whole.fact)
+        assert _rows(model.gated.select("raw_id", "accepted", "failed_rules")) == _rows(
+            whole.gated.select("raw_id", "accepted", "failed_rules"))
+    left = first.fact.join(after.fact, "test_result_id", "left_anti").count()
+    assert left > 0 if name == "odd" else left == 0
+    known = {r[0] for r in first.fact.select("test_result_id").collect()}
+    flags = fact_with_recovered(first, after).select("test_result_id", "recovered").collect()
+    assert any(r.recovered for r in flags)
+    assert all(r.recovered == (r.test_result_id not in known) for r in flags)
