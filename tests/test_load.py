@@ -1,13 +1,28 @@
 """What the load reads and moves."""
 
+from fabyield.operators.cleaning import gate_rows
 from fabyield.plans import jobs
 from fabyield.plans.model import DIMENSION_TABLES
 from fabyield.sources.extracts import read_extract, table_path
 
 from .conftest import data_dir
+from .helpers import line, model_of
 
 
 def test_dimensions_load_without_any_export(spark, tmp_path):
     for table in DIMENSION_TABLES:
         read_extract(spark, data_dir("sf0.001"), table).write.parquet(table_path(str(tmp_path), table))
     assert jobs.load_dimensions(spark, str(tmp_path)).count() == 6
+
+
+def test_the_gate_leaves_whole_rows_in_place(spark, tmp_path):
+    model = model_of(spark, tmp_path / "in", line(1, "A"), line(2, "A"), line(3, "B"), line(4, "C", row=3))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be broadcast
+    try:
+        gated = gate_rows(spark.read.parquet(f"{model.run_dir}/gated_resolved"))
+        assert "SortMergeJoin" not in gated._jdf.queryExecution().executedPlan().toString()
+        rules = dict(gated.select("raw_id", "failed_rules").collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rules == {1: [], 2: ["repeated_serial"], 3: [], 4: ["repeated_source_row_number"]}
