@@ -3,17 +3,15 @@
 Texts are coded once, as numbers of words in slices of one language. A phrase that is
 frequent has only frequent parts. So, length by length, phrases between frequent parts
 are counted by a hash of 64 bits, and a set of bits of a fixed size keeps which hashes
-are frequent; clashes only let more phrases through. The phrases let through are the
-candidates. They are counted exactly by double-array tries of a bounded size, each held
-by every task: all places of a slice step through the trie together, word by word, and
-the states reached at the ends of phrases are summed.
+are frequent; clashes only let more phrases through. The phrases let through are counted
+exactly, by their words: each task counts those of its slices in tries of a bounded size,
+and the counts of all tasks are summed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +29,8 @@ SLICE_BYTES = 3 << 20
 SET_BITS = 26
 #: Keys that one task sums at once, at most, on average; and the fewest parts of the keys, as a power of two.
 PART_KEYS, LEAST_PART_BITS = 1 << 22, 8
-#: Candidates in a trie at most, on average.
-TRIE_PHRASES = 250_000
-#: Values of one digit of a word's number; digits are the letters of the tries.
-DIGIT = 256
-#: From so many next letters on, a state has a block of the table to itself.
-DENSE = 24
+#: From so many phrases on, a task hands on the counts of its tries and starts new ones.
+TRIE_PHRASES = 1 << 18
 #: Odd numbers that mix the hashes of words into those of phrases.
 MIX, SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -155,165 +149,108 @@ def _frequent_keys(coded: DataFrame, frequent: list[Broadcast], length: int, lea
     return counted.groupBy("part").applyInArrow(total, "key long")
 
 
-def _joined(part: Slice, at: np.ndarray, length: int) -> pa.Array:
-    return pc.binary_join_element_wise(*(part.words.take(pa.array(part.numbers[at + k])) for k in range(length)), " ")
-
-
-def _list_phrases(coded: DataFrame, frequent: list[Broadcast]) -> DataFrame:
-    """(lang, phrase) of the phrases whose keys are frequent."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = [b.value for b in frequent]
-        told = [np.empty(0, np.uint64)] * len(bits)
-        for part in Slice.each(batches):
-            for length in range(1, len(bits) + 1):
-                at, keys = _phrases(part, bits, length)
-                inside = _within(bits[length - 1], keys)
-                keys, first = np.unique(keys[inside], return_index=True)
-                new = ~np.isin(keys, told[length - 1], assume_unique=True)
-                told[length - 1] = np.r_[told[length - 1], keys[new]]
-                at = at[inside][first[new]]
-                yield pa.RecordBatch.from_pydict({"lang": pa.repeat(part.lang, len(at)), "phrase": _joined(part, at, length)})
+class Trie:
+    """Phrases of one language, and how often each was counted.
 
-    return coded.mapInArrow(find, "lang string, phrase string").distinct()
+    The phrases of each length are numbered as they come. A phrase of several words is
+    known by its edge: the number of the phrase without its last word, and that word's.
+    """
 
+    def __init__(self, longest: int) -> None:
+        self.words = pa.array([], pa.string())
+        empty = np.empty(0, np.int64)
+        self.edges, self.numbers = [empty] * longest, [empty] * longest  # edges are in order
+        self.keys, self.n = [empty.view(np.uint64)] * longest, [empty] * longest
+
+    def __len__(self) -> int:
+        return sum(map(len, self.n))
+
+    def _word_numbers(self, part: Slice, used: np.ndarray) -> np.ndarray:
+        """The number in the trie of each used word of a slice; new words get one."""
+        texts = part.words.take(pa.array(used))
+        found = pc.index_in(texts, self.words)
+        new = found.is_null().to_numpy(zero_copy_only=False)
+        numbers = np.zeros(len(part.words), np.int64)
+        numbers[used[~new]] = found.drop_null().to_numpy()
+        numbers[used[new]] = len(self.words) + np.arange(np.count_nonzero(new))
+        self.words = pa.concat_arrays([self.words, texts.filter(pa.array(new))])
+        return numbers
+
+    def _count(self, level: int, edges: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Count a phrase for every edge; the phrases' numbers."""
+        edges, first, which, n = np.unique(edges, return_index=True, return_inverse=True, return_counts=True)
+        place = np.searchsorted(self.edges[level], edges)
+        new = np.r_[self.edges[level], -1][place] != edges
+        numbers = np.r_[self.numbers[level], -1][place]
+        numbers[new] = len(self.n[level]) + np.arange(np.count_nonzero(new))
+        self.edges[level] = np.insert(self.edges[level], place[new], edges[new])
+        self.numbers[level] = np.insert(self.numbers[level], place[new], numbers[new])
+        self.keys[level] = np.r_[self.keys[level], keys[first[new]]]
+        self.n[level] = np.r_[self.n[level], np.zeros(np.count_nonzero(new), np.int64)]
+        self.n[level][numbers] += n
+        return numbers[which]
+
+    def add(self, part: Slice, frequent: list[np.ndarray]) -> None:
+        """Count the phrases of a slice whose keys are frequent."""
+        phrase = np.zeros(len(part.numbers), np.int64)  # the number of the phrase that begins at a place
+        for level, bits in enumerate(frequent):
+            at, keys = _phrases(part, frequent, level + 1)
+            inside = _within(bits, keys)
+            at = at[inside]
+            if not level:
+                words = self._word_numbers(part, np.unique(part.numbers[at]))
+            phrase[at] = self._count(level, phrase[at] << 32 | words[part.numbers[at + level]], keys[inside])
+
+    def phrases(self) -> pa.Array:
+        """The phrases, length by length, each length by number."""
+        found, texts = [], self.words
+        for level, numbers in enumerate(self.numbers):
+            edges = np.empty(len(numbers), np.int64)
+            edges[numbers] = self.edges[level]
+            if level:
+                before, last = (pa.array(column) for column in (edges >> 32, edges & 0xFFFFFFFF))
+                texts = pc.binary_join_element_wise(texts.take(before), self.words.take(last), " ")
+            found.append(texts)
+        return pa.concat_arrays(found)
+
+
+def count_phrases(coded: DataFrame, frequent: list[Broadcast], least: int, parts: int) -> DataFrame:
+    """(lang, phrase, n) of the phrases that occur at least `least` times, counted in one pass over the texts.
+
+    Only phrases whose keys are frequent are looked at. They go by the first `parts` bits
+    of their keys to the part that sums them, all phrases of a trie for one part as one row.
+    """
 
-@dataclass
-class Trie:
-    """A double-array trie: from state s, the digit d leads to state t = base[s] + d if owner[t] = s.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, tries = [b.value for b in frequent], {}
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            while tries:
+                lang, trie = tries.popitem()
+                to = np.concatenate(trie.keys) >> np.uint64(64 - parts)
+                order = np.argsort(to, kind="stable")
+                there, begins = np.unique(to[order], return_index=True)
+                ends = np.r_[begins, len(order)].astype(np.int32)
+                lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), trie.phrases().take(pa.array(order))), "\n")
+                sent = [None, pa.py_buffer(8 * ends), pa.py_buffer(np.concatenate(trie.n)[order])]
+                yield pa.RecordBatch.from_pydict({"lang": pa.repeat(lang, len(there)), "part": there.astype(np.int64),
+                                                  "phrases": lines, "n": pa.Array.from_buffers(pa.binary(), len(there), sent)})
 
-    The last states are the beginnings, one for each language. phrase has the number
-    of the phrase that ends in a state, or -1. words lists, for each language, the
-    words by number; a number is spelt in `digits` digits.
-    """
+        for part in Slice.each(batches):
+            tries.setdefault(part.lang, Trie(len(bits))).add(part, bits)
+            if sum(map(len, tries.values())) >= TRIE_PHRASES:
+                yield from counted()
+        yield from counted()
 
-    base: np.ndarray
-    owner: np.ndarray
-    phrase: np.ndarray
-    ids: np.ndarray
-    words: dict[str, pa.Array]
-    digits: int
+    def total(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        phrases = pc.split_pattern(rows.column("phrases").combine_chunks(), "\n").flatten()
+        n = np.frombuffer(b"".join(rows.column("n").to_pylist()), np.int64)
+        sums = pa.table({"phrase": phrases, "n": n}).group_by("phrase").aggregate([("n", "sum")])
+        sums = sums.filter(pc.greater_equal(sums.column("n_sum"), least))
+        return pa.table({"lang": pa.repeat(group[0], len(sums)), "phrase": sums.column("phrase"), "n": sums.column("n_sum")})
 
-    @staticmethod
-    def build(ids: np.ndarray, langs: pa.Array, phrases: pa.Array) -> Trie:
-        """The trie of the phrases, each with an id."""
-        names = pc.unique(langs).to_pylist()
-        lang = pc.index_in(langs, pa.array(names)).to_numpy()
-        split = pc.split_pattern(phrases, " ")
-        sizes = pc.list_value_length(split).to_numpy()
-        of, flat, words = np.repeat(lang, sizes), split.flatten(), {}
-        number = np.zeros(len(flat), np.int64)
-        for k, name in enumerate(names):
-            coded = flat.filter(pa.array(of == k)).dictionary_encode()
-            words[name], number[of == k] = coded.dictionary, coded.indices.to_numpy()
-        digits = max(1, -(-int(number.max(initial=0)).bit_length() // 8))
-
-        node, begins = lang.astype(np.int64), np.cumsum(sizes) - sizes  # nodes are numbered, beginnings first
-        nodes, above, letter = len(names), [], []
-        for word in range(sizes.max(initial=0)):
-            long = sizes > word
-            for digit in reversed(range(digits)):
-                code = number[begins[long] + word] >> (8 * digit) & (DIGIT - 1)
-                edges, child = np.unique(node[long] * DIGIT + code, return_inverse=True)
-                above.append(edges // DIGIT)
-                letter.append(edges % DIGIT)
-                node[long] = nodes + child
-                nodes += len(edges)
-        state, base, owner = _place(np.concatenate(above), np.concatenate(letter), len(names))
-        phrase = np.full(len(base), -1, np.int32)
-        phrase[state[node]] = np.arange(len(ids))
-        return Trie(base, owner, phrase, ids, words, digits)
-
-    def count(self, part: Slice) -> np.ndarray:
-        """How often each phrase occurs in a slice."""
-        n = np.zeros(len(self.ids), np.int64)
-        if part.lang not in self.words:
-            return n
-        known = pc.fill_null(pc.index_in(part.words, self.words[part.lang]), -1).to_numpy()
-        numbers = np.r_[np.where(part.numbers >= 0, known[part.numbers], -1), -1] if len(known) else np.array([-1])
-        at = np.flatnonzero(numbers >= 0)
-        start = len(self.base) - len(self.words) + list(self.words).index(part.lang)
-        state = np.full(len(at), start, np.int32)
-        while len(at):
-            for digit in reversed(range(self.digits)):
-                following = self.base[state] + (numbers[at] >> (8 * digit) & (DIGIT - 1))
-                real = self.owner[following] == state
-                at, state = at[real], following[real]
-            ends = self.phrase[state]
-            n += np.bincount(ends[ends >= 0], minlength=len(n))
-            at = at + 1
-            more = numbers[at] >= 0
-            at, state = at[more], state[more]
-        return n
-
-
-def _place(above: np.ndarray, letter: np.ndarray, beginnings: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The state of every node, and base and owner of every state.
-
-    above and letter have an entry for every node but the beginnings, in order.
-    """
-    inner, first, fan = np.unique(above, return_index=True, return_counts=True)
-    dense = np.flatnonzero(fan >= DENSE)
-    size = DIGIT * (len(dense) + 2) + 3 * len(above)
-    offset = np.zeros(len(inner), np.int64)
-    offset[dense] = DIGIT * np.arange(len(dense))
-    taken, random = np.zeros(size, bool), np.random.default_rng(0)
-
-    def slots(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of all children of some inner nodes, and whose each is."""
-        whose = np.repeat(np.arange(len(which)), fan[which])
-        inside = np.arange(len(whose)) - np.repeat(np.cumsum(fan[which]) - fan[which], fan[which])
-        return offset[which][whose] + letter[first[which][whose] + inside], whose
-
-    taken[slots(dense)[0]] = True
-    claim = np.empty(size, np.int64)
-    for least in (12, 6, 3, 2, 1):  # nodes with many children first, while the table is empty
-        left = np.flatnonzero((fan >= least) & (fan < {12: DENSE, 6: 12, 3: 6, 2: 3, 1: 2}[least]))
-        while len(left):
-            offset[left] = random.integers(0, size - DIGIT, len(left))
-            place, whose = slots(left)
-            claim[place] = whose
-            lost = np.bincount(whose, taken[place] | (claim[place] != whose), len(left)) > 0
-            taken[place[~lost[whose]]] = True
-            left = left[lost]
-
-    state = np.r_[size + np.arange(beginnings), np.empty(len(above), np.int64)]
-    parent = np.repeat(np.arange(len(inner)), fan)  # above is in order
-    state[beginnings:] = offset[parent] + letter
-    base, owner = np.zeros(size + beginnings, np.int32), np.full(size + beginnings, -1, np.int32)
-    base[state[inner]] = offset
-    owner[state[beginnings:]] = state[above]
-    return state, base, owner
-
-
-def count_phrases(coded: DataFrame, candidates: DataFrame) -> DataFrame:
-    """(lang, phrase, n) of the candidates (id, place, lang, phrase), by tries of a bounded size, one after the other.
-
-    Each trie holds a range of places.
-    """
-    tries = candidates.count() // TRIE_PHRASES + 1
-    cuts = candidates.agg(F.percentile_approx("place", [k / tries for k in range(1, tries)], 100 * tries)).first()[0] if tries > 1 else []
-    counts = None
-    for above, to in pairwise([-1, *(cuts or []), (1 << 63) - 1]):
-        rows = candidates.where((F.col("place") > above) & (F.col("place") <= to)).toArrow().combine_chunks()
-        if not len(rows):
-            continue
-        ids, langs, phrases = (rows.column(c).chunk(0) for c in ("id", "lang", "phrase"))
-        trie = coded.sparkSession.sparkContext.broadcast(Trie.build(ids.to_numpy(), langs, phrases))
-
-        def count(batches: Iterator[pa.RecordBatch], trie: Broadcast = trie) -> Iterator[pa.RecordBatch]:
-            n = np.zeros(len(trie.value.ids), np.int64)
-            for part in Slice.each(batches):
-                n += trie.value.count(part)
-            yield pa.RecordBatch.from_pydict({"id": trie.value.ids[n > 0], "n": n[n > 0]})
-
-        read = coded.where(F.col("lang").isin(pc.unique(langs).to_pylist())).select("lang", "numbers", "words")
-        part = saved(read.mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")), "phrase-counts")
-        trie.unpersist()
-        counts = part if counts is None else counts.union(part)
-    if counts is None:
-        return candidates.select("lang", "phrase", F.lit(0).cast("long").alias("n")).limit(0)
-    return saved(candidates.join(counts, "id").select("lang", "phrase", "n"), "phrases")
+    counts = coded.select("lang", "words", "keys", "numbers").mapInArrow(count, "lang string, part long, phrases string, n binary")
+    return counts.groupBy("lang", "part").applyInArrow(total, "lang string, phrase string, n long")
 
 
 def frequent_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
@@ -323,11 +260,7 @@ def frequent_phrases(coded: DataFrame, least: int, longest: int) -> DataFrame:
     for length in range(1, longest + 1):
         bits = _bits(_frequent_keys(coded, frequent, length, least, parts))
         frequent.append(coded.sparkSession.sparkContext.broadcast(bits))
-    # Phrases of one language that begin with the same word lie together, so that a trie leaves most places of a text at once.
-    place = F.expr("""shiftleft(xxhash64(lang) & 127, 56) | shiftleft(xxhash64(lang, substring_index(phrase, ' ', 1)) & 16777215, 32)
-                      | (xxhash64(phrase) & 4294967295)""")
-    listed = _list_phrases(coded, frequent).select(F.monotonically_increasing_id().alias("id"), place.alias("place"), "lang", "phrase")
-    return count_phrases(coded, saved(listed, "candidates")).where(F.col("n") >= least)
+    return saved(count_phrases(coded, frequent, least, parts), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, most: int = 2_000, held_percent: int = 50) -> DataFrame:

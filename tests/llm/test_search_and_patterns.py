@@ -111,6 +111,18 @@ def test_collocations_equal_brute_force(spark, monkeypatch, longest, trie_phrase
     assert sorted(map(tuple, found.collect())) == strongest_phrases(rows, 10, longest, 150)
 
 
+def test_number_of_phrases_adds_no_pass_over_the_texts(spark, monkeypatch):
+    docs = spark.createDataFrame([("en", " ".join(f"w{n}" for n in range(60)))] * 12, "lang string, text string")
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for trie_phrases in (500_000, 20):
+        monkeypatch.setattr(phrases, "TRIE_PHRASES", trie_phrases)
+        spark.sparkContext.setJobGroup(f"tries of {trie_phrases}", "")
+        assert phrases.frequent_phrases(phrases.code_texts(docs), 10, 3).count() == 60 + 59 + 58
+        jobs.append(len(tracker.getJobIdsForGroup(f"tries of {trie_phrases}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1]
+
+
 def test_collocations_of_nothing(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
