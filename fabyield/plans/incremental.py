@@ -43,7 +43,7 @@ def append_exports(spark: SparkSession, model: FactoryModel, batch: DataFrame, r
     try:
         resolved.count()
         gated = gate_rows(resolved, prior_serials, prior_srns).withColumn("processed_at", F.current_timestamp())
-        gated.write.mode("errorifexists").partitionBy("accepted").parquet(path)
+        gated.write.mode("errorifexists").option("compression", "zstd").partitionBy("accepted").parquet(path)
     finally:
         resolved.unpersist()
     return FactoryModel(

@@ -15,6 +15,12 @@ def test_dimensions_load_without_any_export(spark, tmp_path):
     assert jobs.load_dimensions(spark, str(tmp_path)).count() == 6
 
 
+def test_tables_of_a_load_are_compressed_well(spark, tmp_path):
+    model = model_of(spark, tmp_path / "in", line(1, "A"), line(2, "A"))
+    files = model.staged.inputFiles() + model.gated.inputFiles() + spark.read.parquet(f"{model.run_dir}/gated_resolved").inputFiles()
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
 def test_the_gate_leaves_whole_rows_in_place(spark, tmp_path):
     model = model_of(spark, tmp_path / "in", line(1, "A"), line(2, "A"), line(3, "B"), line(4, "C", row=3))
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
