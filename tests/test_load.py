@@ -1,8 +1,12 @@
 """What the load reads and moves."""
 
+from pyspark.sql import functions as F
+
+from fabyield.operators import ordering
 from fabyield.operators.cleaning import gate_rows
 from fabyield.plans import jobs
-from fabyield.plans.model import DIMENSION_TABLES
+from fabyield.plans.model import DIMENSION_TABLES, write_by_verdict
+from fabyield.sources import staging
 from fabyield.sources.extracts import read_extract, table_path
 
 from .conftest import data_dir
@@ -32,3 +36,24 @@ def test_the_gate_leaves_whole_rows_in_place(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert rules == {1: [], 2: ["repeated_serial"], 3: [], 4: ["repeated_source_row_number"]}
+
+
+def test_staging_many_rows_sorts_them_in_more_parts(spark, tmp_path, monkeypatch):
+    parts = []
+
+    def number(tagged, *args):
+        parts.append(tagged.select("_ord_part").distinct().count())
+        return ordering.attach_ordinal(tagged, *args)
+
+    monkeypatch.setattr(staging, "attach_ordinal", number)
+    monkeypatch.setattr(ordering, "SORTED_ROWS", 2, raising=False)
+    model = model_of(spark, tmp_path / "in", *[line(n, f"S{n}") for n in range(1, 61)])
+    assert parts[0] > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert [r[0] for r in model.staged.orderBy("file_line").select("raw_id").collect()] == list(range(1, 61))
+
+
+def test_gated_rows_are_written_by_verdict(spark, tmp_path):
+    rows = spark.range(0, 100, 1, 1).select("id", (F.col("id") % 3 == 0).alias("accepted"))
+    write_by_verdict(rows, f"{tmp_path}/gated")
+    assert spark.read.parquet(f"{tmp_path}/gated").where("accepted = 'true'").count() == 34
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
