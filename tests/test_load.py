@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from fabyield.operators import ordering
 from fabyield.operators.cleaning import gate_rows
-from fabyield.plans import jobs
+from fabyield.plans import jobs, nightly
 from fabyield.plans.model import DIMENSION_TABLES, write_by_verdict
 from fabyield.sources import staging
 from fabyield.sources.extracts import read_extract, table_path
@@ -52,6 +52,13 @@ def test_staging_many_rows_sorts_them_in_more_parts(spark, tmp_path, monkeypatch
     assert [r[0] for r in model.staged.orderBy("file_line").select("raw_id").collect()] == list(range(1, 61))
 
 
+def test_clustering_many_rows_sorts_them_in_more_parts(spark, tmp_path, monkeypatch):
+    model = model_of(spark, tmp_path / "in", *[line(n, f"S{n}") for n in range(1, 61)])
+    monkeypatch.setattr(ordering, "SORTED_ROWS", 2, raising=False)
+    assert nightly.write_clustered_fact(spark, model, table="manufacturing.clustered_in_parts").count() == 60
+    assert len(spark.read.parquet(f"{model.run_dir}/fact_clustered").inputFiles()) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_gated_rows_are_written_by_verdict(spark, tmp_path):
     rows = spark.range(0, 100, 1, 1).select("id", (F.col("id") % 3 == 0).alias("accepted"))
     write_by_verdict(rows, f"{tmp_path}/gated")
