@@ -10,13 +10,11 @@ result is a model like that of a full load, on which the next delivery builds.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fabyield.functions.text import norm
-from fabyield.operators.cleaning import gate_rows, resolved_rows
-from fabyield.plans.model import FactoryModel, _read_gated
+from fabyield.plans.model import FactoryModel, gate_and_write
 from fabyield.sources.staging import stage_exports
 from fabyield.sources.workspace import new_run_dir
 
@@ -38,19 +36,12 @@ def append_exports(spark: SparkSession, model: FactoryModel, batch: DataFrame, r
     staged = stage_exports(spark, model.source_dir, run_dir, exports=new, start=bounds["last_id"] or 0)
     prior_serials = model.staged.select(norm("serial_number").alias("serial_key"))
     prior_srns = model.fact.select("source_row_number")
-    resolved = resolved_rows(staged, model.dims).persist(StorageLevel.MEMORY_AND_DISK)
-    path = f"{run_dir}/gated"
-    try:
-        resolved.count()
-        gated = gate_rows(resolved, prior_serials, prior_srns).withColumn("processed_at", F.current_timestamp())
-        gated.write.mode("errorifexists").option("compression", "zstd").partitionBy("accepted").parquet(path)
-    finally:
-        resolved.unpersist()
+    gated = gate_and_write(spark, staged, model.dims, f"{run_dir}/gated", prior_serials, prior_srns)
     return FactoryModel(
         model.source_dir,
         run_dir,
         model.dims,
         model.dimension_report,
         model.staged.unionByName(staged),
-        model.gated.unionByName(_read_gated(spark, gated, path)),
+        model.gated.unionByName(gated),
     )

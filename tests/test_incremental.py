@@ -27,6 +27,7 @@ def test_chained_deliveries_equal_a_full_load(spark):
     model = build_model(spark, folder, exports=exports.where(name <= first))
     for delivery in (middle, middle, exports.where(name > second)):  # the middle one arrives twice
         model = append_exports(spark, model, delivery)
+        assert spark.read.parquet(f"{model.run_dir}/gated_resolved").count() == spark.read.parquet(f"{model.run_dir}/staged").count()
 
     whole = model_for(spark, folder)
     assert _rows(model.staged) == _rows(whole.staged)
